@@ -15,6 +15,7 @@ applies, so raw rows = loaded rows + rejected rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,10 +152,16 @@ def load_sales(
     versions: DataFrame,
     loaded_ids: DataFrame | None = None,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LoadResult:
     """Sales fact rows to append (with ``unit_cost`` and ``line_cost`` of
-    the stamped version) and the raw rows rejected, with reasons."""
+    the stamped version) and the raw rows rejected, with reasons.
+
+    ``keep`` may persist the classified rows, which both outputs read.
+    """
     classed = classify_sales(raw, products, stores, loaded_ids, calendar)
+    if keep is not None:
+        classed = keep(classed)
     ok = classed.where(F.col("__reason").isNull()).select(
         "transaction_id",
         F.col("transaction_date").alias("sale_date"),
@@ -208,9 +215,12 @@ def load_movements(
     stores: DataFrame,
     loaded_ids: DataFrame | None = None,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LoadResult:
     """Ledger rows to append and the raw rows quarantined, with reasons."""
     classed = classify_movements(raw, products, stores, loaded_ids, calendar)
+    if keep is not None:
+        classed = keep(classed)
     loaded = classed.where(F.col("__reason").isNull()).select(
         "movement_id", "movement_date", date_key("movement_date").alias("date_key"), "sku", "warehouse_id",
         "movement_type", "quantity", "reference_id", "notes", "drop_date",

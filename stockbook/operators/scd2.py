@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,23 +121,27 @@ def snapshot_sequence(snapshot_dates: DataFrame, cleaned: DataFrame, batch: str
     """One row per snapshot in date order: index, effective date, the next
     snapshot's effective date, and whether it is the first load.
 
-    The first load is the earliest snapshot with at least one cleaned row:
-    until then the dimension holds only the unknown member.  The table has
-    one row per snapshot, so its single ordered window is small.
+    The effective date is the date of the snapshot's latest readable
+    ``extracted_at`` among cleaned rows, else the snapshot date.  The first
+    load is the earliest snapshot with at least one cleaned row: until then
+    the dimension holds only the unknown member.  The table has one row per
+    snapshot, so its single ordered window is small.
     """
-    eff = effective_dates(snapshot_dates, cleaned, batch)
-    nonempty = cleaned.groupBy(batch).agg(F.lit(True).alias("__has_rows"))
+    per_snapshot = cleaned.groupBy(batch).agg(F.max("extracted_at").alias("__latest"), F.lit(True).alias("__has_rows"))
+    eff = (
+        snapshot_dates.select(batch)
+        .distinct()
+        .join(per_snapshot, batch, "left")
+        .withColumn("effective_date", F.coalesce(F.to_date("__latest"), F.col(batch)))
+    )
     w = Window.orderBy(batch)
+    whole = Window.partitionBy()
     seq = (
-        eff.join(nonempty, batch, "left")
-        .withColumn("snap_idx", F.row_number().over(w))
+        eff.withColumn("snap_idx", F.row_number().over(w))
         .withColumn("next_effective", F.lead("effective_date").over(w))
         .withColumn("next_snapshot", F.lead(batch).over(w))
-        .withColumn("max_idx", F.max("snap_idx").over(Window.partitionBy()))
-        .withColumn(
-            "first_load_idx",
-            F.min(F.when(F.col("__has_rows"), F.col("snap_idx"))).over(Window.partitionBy()),
-        )
+        .withColumn("max_idx", F.max("snap_idx").over(whole))
+        .withColumn("first_load_idx", F.min(F.when(F.col("__has_rows"), F.col("snap_idx"))).over(whole))
     )
     return seq.select(
         batch, "snap_idx", "effective_date", "next_effective", "next_snapshot", "max_idx",
@@ -419,17 +424,25 @@ def build_history(
     config: SCD2Config = SCD2Config(),
     batch: str = "snapshot_date",
     logged_at: Column | None = None,
+    persist: bool = False,
 ) -> VersionedHistory:
     """Apply every snapshot in date order, in one plan.
 
     ``cleaned`` holds the cleaned rows of all snapshots (one per key and
     snapshot); ``snapshot_dates`` lists every snapshot that arrived, even
     one that cleaned to nothing (all its keys are then discontinued).
+    With ``persist`` the classified rows and the versions (one row per key
+    and snapshot at most) are kept in executor storage, since the
+    dimension, the log, the counts and the fact loads all read them.
     """
     spark = cleaned.sparkSession
     sequence = snapshot_sequence(snapshot_dates, cleaned, batch)
     classed = classify_rows(cleaned, sequence, config, batch)
+    if persist:
+        classed = classed.persist(StorageLevel.MEMORY_AND_DISK)
     versions = build_versions(classed, config, batch)
+    if persist:
+        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     tracked = list(config.tracked)
     dim_cols = [config.key_column, config.natural_key, *tracked, "effective_from", "effective_to", "is_current"]
     unknown = unknown_member(spark, cleaned.schema, config)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ class Warehouse:
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
         config: scd2.SCD2Config = scd2.SCD2Config(),
         lookback_days: int = inventory.LOOKBACK_DAYS,
+        persist_small: bool = True,
+        persist_facts: bool = True,
     ) -> None:
         self.spark: SparkSession = sales_raw.sparkSession
         self.sales_raw = sales_raw
@@ -50,6 +53,13 @@ class Warehouse:
         self.calendar = calendar
         self.config = config
         self.lookback_days = lookback_days
+        self.persist_small = persist_small
+        self.persist_facts = persist_facts
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Keep a table sized by the catalog (SKUs, stores, snapshots), not
+        by sales volume, in executor storage: many plans read it."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_small else df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Warehouse":
@@ -62,6 +72,11 @@ class Warehouse:
             r("stock_counts"), r("cost_notices"), **kwargs,
         )
 
+    def _large(self, df: DataFrame) -> DataFrame:
+        """Keep a fact-sized intermediate that several marts read; spills to
+        disk and is recomputed from its lineage if an executor is lost."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_facts else df
+
     # -- cleaning -----------------------------------------------------------
     @cached_property
     def clean_sales(self) -> DataFrame:
@@ -73,7 +88,7 @@ class Warehouse:
 
     @cached_property
     def clean_costs(self) -> DataFrame:
-        return cleaning.clean_cost_master(self.cost_raw)
+        return self._small(cleaning.clean_cost_master(self.cost_raw))
 
     @cached_property
     def clean_counts(self) -> DataFrame:
@@ -82,11 +97,11 @@ class Warehouse:
     # -- dimensions ---------------------------------------------------------
     @cached_property
     def products(self) -> DataFrame:
-        return dimensions.dim_product(self.catalog)
+        return self._small(dimensions.dim_product(self.catalog))
 
     @cached_property
     def stores(self) -> DataFrame:
-        return dimensions.dim_store(self.stores_raw)
+        return self._small(dimensions.dim_store(self.stores_raw))
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -94,7 +109,9 @@ class Warehouse:
 
     @cached_property
     def history(self) -> scd2.VersionedHistory:
-        return scd2.build_history(self.clean_costs, self.cost_raw.select("snapshot_date"), self.config)
+        return scd2.build_history(
+            self.clean_costs, self.cost_raw.select("snapshot_date"), self.config, persist=self.persist_small
+        )
 
     @property
     def cost_dimension(self) -> DataFrame:
@@ -103,7 +120,7 @@ class Warehouse:
     # -- gate -----------------------------------------------------------------
     @cached_property
     def gate(self) -> DataFrame:
-        return quality.row_count_gate(self.sales_raw, self.moves_raw, self.cost_raw)
+        return self._small(quality.row_count_gate(self.sales_raw, self.moves_raw, self.cost_raw))
 
     def _passing(self, raw: DataFrame) -> DataFrame:
         ok = self.gate.where("passed").select("drop_date")
@@ -113,7 +130,8 @@ class Warehouse:
     @cached_property
     def sales_load(self) -> facts.LoadResult:
         return facts.load_sales(
-            self._passing(self.sales_raw), self.products, self.stores, self.history.versions, calendar=self.calendar
+            self._passing(self.sales_raw), self.products, self.stores, self.history.versions,
+            calendar=self.calendar, keep=self._large,
         )
 
     @property
@@ -122,7 +140,9 @@ class Warehouse:
 
     @cached_property
     def movement_load(self) -> facts.LoadResult:
-        return facts.load_movements(self._passing(self.moves_raw), self.products, self.stores, calendar=self.calendar)
+        return facts.load_movements(
+            self._passing(self.moves_raw), self.products, self.stores, calendar=self.calendar, keep=self._large
+        )
 
     @property
     def ledger(self) -> DataFrame:
@@ -130,7 +150,7 @@ class Warehouse:
 
     @cached_property
     def fact_counts(self) -> DataFrame:
-        return facts.load_counts(self.counts_raw, self.products, self.stores, self.calendar)
+        return self._large(facts.load_counts(self.counts_raw, self.products, self.stores, self.calendar))
 
     # -- marts ----------------------------------------------------------------
     @cached_property
@@ -139,7 +159,7 @@ class Warehouse:
 
     @cached_property
     def scope_events(self) -> DataFrame:
-        return inventory.scope_events(self.ledger, self.lookback_days)
+        return self._large(inventory.scope_events(self.ledger, self.lookback_days))
 
     @cached_property
     def scope(self) -> DataFrame:
