@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space as Python's str.strip() sees it: Unicode
-# white space plus the ASCII information separators (0x1C-0x1F).
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Characters stripped from both ends of text: Unicode white space as
+# Python's str.isspace() sees it (ASCII tab to carriage return, the
+# information separators 0x1C-0x1F, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -28,8 +35,11 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove all leading and trailing white space, Unicode included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove all leading and trailing white space, Unicode included.
+
+    A character-set trim rather than a regular expression: it stays a
+    simple scan inside generated code."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalise_sku(c: str | Column) -> Column:

@@ -67,8 +67,17 @@ def _any_null(cols: list[Column]) -> Column:
     return out
 
 
+def spread_by(raw: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition raw rows on the key their first window is partitioned
+    by.  The window needs this shuffle anyway; doing it before parsing lets
+    the per-row work run in parallel even when the input arrives as a few
+    large files, and the later per-key windows reuse the partitioning."""
+    return raw.repartition(*cols)
+
+
 def flag_transactions(raw: DataFrame) -> DataFrame:
     """Sale lines, parsed, with ``drop_reason``; see :func:`clean_transactions`."""
+    raw = spread_by(raw, "transaction_id")
     sku = normalise_sku("sku")
     qty = read_int("quantity", allow_point_zero=True)
     price = read_decimal("unit_price", 10, 2)
@@ -128,6 +137,7 @@ def sign_ok(movement_type: Column, quantity: Column) -> Column:
 
 def flag_inv_movements(raw: DataFrame) -> DataFrame:
     """Movement rows, parsed, with ``drop_reason``; see :func:`clean_inv_movements`."""
+    raw = spread_by(raw, "movement_id")
     parsed = raw.select(
         "drop_date",
         "line_no",
