@@ -109,30 +109,38 @@ def stamp_cost(sales: DataFrame, versions: DataFrame, unknown_key: int = -1) ->
     """Point-in-time cost: the version of the same SKU valid on the sale
     date, as the dimension stood when the sale's drop loaded.
 
-    ``versions`` carries ``start_snapshot`` and ``close_snapshot`` (the
-    snapshots that opened and closed each version), so a version opened by
-    a later snapshot is invisible and one closed later counts as still open.
+    When ``versions`` carries ``start_snapshot`` and ``close_snapshot`` (the
+    snapshots that opened and closed each version, as a full history build
+    gives), a version opened by a later snapshot is invisible and one closed
+    later counts as still open.  A stored dimension without them is taken
+    as it stands, which is right when it holds exactly the snapshots merged
+    up to the drop.
     With no version: ``cost_key`` -1, ``unit_cost`` 0, ``is_orphan_cost``.
     """
+    as_of_drop = "start_snapshot" in versions.columns
     v = versions.select(
         F.col("sku").alias("__v_sku"),
         F.col("cost_key").alias("__v_key"),
         F.col("unit_cost").alias("__v_cost"),
         F.col("effective_from").alias("__v_from"),
         F.col("effective_to").alias("__v_to"),
-        F.col("start_snapshot").alias("__v_open"),
-        F.col("close_snapshot").alias("__v_close"),
+        *([F.col("start_snapshot").alias("__v_open"), F.col("close_snapshot").alias("__v_close")] if as_of_drop else []),
     )
+    if "cost_key" in versions.columns:
+        v = v.where(F.col("__v_key") != unknown_key)
     sale_date = F.col("sale_date")
-    to_as_of_drop = F.when(
-        F.col("__v_close").isNull() | (F.col("__v_close") > F.col("drop_date")), F.lit(dt.date(9999, 12, 31))
-    ).otherwise(F.col("__v_to"))
-    cond = (
-        (F.col("sku") == F.col("__v_sku"))
-        & (F.col("__v_open") <= F.col("drop_date"))
-        & (F.col("__v_from") <= sale_date)
-        & (sale_date < to_as_of_drop)
-    )
+    if as_of_drop:
+        to_as_of_drop = F.when(
+            F.col("__v_close").isNull() | (F.col("__v_close") > F.col("drop_date")), F.lit(dt.date(9999, 12, 31))
+        ).otherwise(F.col("__v_to"))
+        cond = (
+            (F.col("sku") == F.col("__v_sku"))
+            & (F.col("__v_open") <= F.col("drop_date"))
+            & (F.col("__v_from") <= sale_date)
+            & (sale_date < to_as_of_drop)
+        )
+    else:
+        cond = (F.col("sku") == F.col("__v_sku")) & (F.col("__v_from") <= sale_date) & (sale_date < F.col("__v_to"))
     joined = join_dimension(sales, v, cond, "left")
     orphan = F.col("__v_key").isNull()
     return joined.select(

@@ -321,3 +321,37 @@ def stock_reconciliation(
         "reconciliation_date", *PAIR, F.col("derived_qty").cast("long").alias("derived_qty"), "reported_qty", "snapshot_source",
         *_variance_columns(F.col("derived_qty"), F.col("reported_qty"), F.col("__has"), abs_threshold, pct_threshold),
     )
+
+
+def refresh_scope(
+    scope: DataFrame | None,
+    ledger: DataFrame,
+    lookback: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """One scope refresh after a drop's ledger load.
+
+    ``as_of`` is the latest movement date loaded; pairs that moved on or
+    after ``as_of - lookback`` are recent.  In-scope pairs that are not
+    recent are retired (``removed_at = as_of``); recent pairs are upserted:
+    new ones get ``added_at = as_of``, known ones keep it and come back
+    into scope.  The result holds every pair ever added.
+    """
+    last = ledger.groupBy(*PAIR).agg(F.max("movement_date").alias("__last"))
+    as_of = ledger.agg(F.max("movement_date").alias("__as_of"))
+    recent = last.crossJoin(F.broadcast(as_of)).where(F.col("__last") >= F.date_sub("__as_of", lookback)).select(
+        *PAIR, F.lit(True).alias("__recent")
+    )
+    if scope is None:
+        spark = ledger.sparkSession
+        scope = spark.createDataFrame([], "sku string, warehouse_id string, is_in_scope boolean, added_at date, removed_at date, notes string")
+    merged = scope.join(recent, PAIR, "full_outer").crossJoin(F.broadcast(as_of))
+    is_recent = F.coalesce(F.col("__recent"), F.lit(False))
+    known = F.col("added_at").isNotNull()
+    retire = known & F.coalesce(F.col("is_in_scope"), F.lit(False)) & ~is_recent
+    return merged.select(
+        *PAIR,
+        (is_recent | (known & F.col("is_in_scope") & ~retire)).alias("is_in_scope"),
+        F.when(known, F.col("added_at")).otherwise(F.col("__as_of")).alias("added_at"),
+        F.when(is_recent, F.lit(None).cast("date")).when(retire, F.col("__as_of")).otherwise(F.col("removed_at")).alias("removed_at"),
+        F.when(is_recent, F.lit(NOTE_SCOPED)).when(retire, F.lit(NOTE_RETIRED)).otherwise(F.col("notes")).alias("notes"),
+    )

@@ -451,3 +451,122 @@ def build_history(
     log = change_log(classed, versions, config, batch, logged_at)
     counts = merge_counts(changes, snapshot_dates, batch)
     return VersionedHistory(sequence, classed, versions, dimension, changes, log, counts)
+
+
+@dataclass
+class MergeResult:
+    """One snapshot merged into a stored dimension."""
+
+    dimension: DataFrame
+    log: DataFrame
+    counts: DataFrame
+    violations: DataFrame
+
+
+def merge_snapshot(
+    dimension: DataFrame,
+    snapshot: DataFrame,
+    snapshot_date: dt.date,
+    config: SCD2Config = SCD2Config(),
+    effective_date: dt.date | None = None,
+    logged_at: dt.datetime | None = None,
+) -> MergeResult:
+    """Merge one cleaned full snapshot into a stored versioned dimension.
+
+    The incremental form of :func:`build_history`, for a nightly run: one
+    full outer join of the current versions with the snapshot classifies
+    each key; Type 2 changes and disappeared keys close their version on
+    the effective date, new keys and Type 2 changes open versions with keys
+    above the current maximum (new keys first, then Type 2, each by natural
+    key), Type 1 changes overwrite the current version.  Before the first
+    load (only the unknown member stored) new versions start at
+    ``first_load_date``.  ``violations`` lists versions that would close on
+    or before their start; the caller must not publish when it has rows.
+    """
+    key, kc = config.natural_key, config.key_column
+    types = {f.name: f.dataType for f in snapshot.schema.fields}
+    tracked = list(config.tracked)
+    if effective_date is None:
+        latest = snapshot.agg(F.max("extracted_at").alias("m")).first().m
+        effective_date = latest.date() if latest else snapshot_date
+    eff = F.lit(effective_date)
+    stored = dimension.where(F.col(kc) != config.unknown_key)
+    first_load = stored.limit(1).count() == 0
+    current = stored.where("is_current")
+    cur = current.select(key, *[F.col(c).alias(f"__c_{c}") for c in [kc, *tracked, "effective_from"]], F.lit(True).alias("__in_cur"))
+    src = snapshot.select(key, *tracked, F.lit(True).alias("__in_src"))
+    j = cur.join(src, key, "full_outer")
+    t2 = F.lit(False)
+    for a in config.type2:
+        t2 = t2 | ~values_equal(F.col(f"__c_{a}"), F.col(a), types[a])
+    t1 = F.lit(False)
+    for a in config.type1:
+        t1 = t1 | ~values_equal(F.col(f"__c_{a}"), F.col(a), types[a])
+    in_cur, in_src = F.col("__in_cur").isNotNull(), F.col("__in_src").isNotNull()
+    cls = (
+        F.when(~in_cur, F.lit(NEW)).when(~in_src, F.lit(DISCONTINUED)).when(t2, F.lit(TYPE2)).when(t1, F.lit(TYPE1)).otherwise(F.lit(UNCHANGED))
+    )
+    classed = j.withColumn("change_class", cls)
+    opened = classed.where(F.col("change_class").isin(NEW, TYPE2)).withColumn(
+        "__order", F.when(F.col("change_class") == NEW, 0).otherwise(1)
+    )
+    base = dimension.agg(F.coalesce(F.max(kc), F.lit(0)).alias("__base"))
+    numbered = global_position(opened, ["__order", key], "__pos").crossJoin(F.broadcast(base))
+    numbered = numbered.withColumn("__new_key", (F.greatest(F.col("__base"), F.lit(0)) + F.col("__pos")).cast("long"))
+    start = F.lit(config.first_load_date) if first_load else eff
+    new_rows = numbered.select(
+        F.col("__new_key").alias(kc), key, *tracked, start.alias("effective_from"), F.lit(config.open_end).alias("effective_to"), F.lit(True).alias("is_current")
+    )
+    closing = F.col("change_class").isin(TYPE2, DISCONTINUED)
+    updated_current = classed.where(in_cur).select(
+        F.col(f"__c_{kc}").alias(kc),
+        key,
+        *[F.col(f"__c_{a}").alias(a) for a in config.type2],
+        *[F.when(F.col("change_class") == TYPE1, F.col(a)).otherwise(F.col(f"__c_{a}")).alias(a) for a in config.type1],
+        F.col("__c_effective_from").alias("effective_from"),
+        F.when(closing, eff).otherwise(F.lit(config.open_end)).alias("effective_to"),
+        (~closing).alias("is_current"),
+    )
+    untouched = dimension.where(~F.col("is_current") | (F.col(kc) == config.unknown_key))
+    new_dimension = untouched.unionByName(updated_current).unionByName(new_rows)
+    violations = updated_current.where(F.col("effective_from") >= F.col("effective_to")).select(key, kc)
+
+    cur_all = F.to_json(F.struct(*[F.col(a) for a in tracked]), {"ignoreNullFields": "false"})
+    old_all = F.to_json(F.struct(*[F.col(f"__c_{a}").alias(a) for a in tracked]), {"ignoreNullFields": "false"})
+    old_t1 = F.to_json(F.struct(*[F.col(f"__c_{a}").alias(a) for a in config.type1]), {"ignoreNullFields": "false"})
+    new_t1 = F.to_json(F.struct(*[F.col(a) for a in config.type1]), {"ignoreNullFields": "false"})
+
+    def note(attrs):
+        parts = [
+            F.when(~values_equal(F.col(f"__c_{a}"), F.col(a), types[a]), F.concat(F.lit(f"{a}: "), _render(F.col(f"__c_{a}"), types[a]), F.lit(" → "), _render(F.col(a), types[a])))
+            for a in attrs
+        ]
+        return F.concat_ws("; ", *parts)
+
+    keyed = classed.join(numbered.select(key, "__new_key"), key, "left")
+    c = F.col("change_class")
+    log = keyed.where(c != UNCHANGED).select(
+        F.lit(snapshot_date).alias("snapshot_date"),
+        key,
+        F.when(c == NEW, LOG_CHANGE_TYPE[NEW]).when(c == TYPE2, LOG_CHANGE_TYPE[TYPE2]).when(c == TYPE1, LOG_CHANGE_TYPE[TYPE1]).otherwise(LOG_CHANGE_TYPE[DISCONTINUED]).alias("change_type"),
+        F.when(c == NEW, F.lit(None)).otherwise(F.col(f"__c_{kc}")).cast("long").alias("closed_cost_key"),
+        F.when(c.isin(NEW, TYPE2), F.col("__new_key")).when(c == TYPE1, F.col(f"__c_{kc}")).cast("long").alias("new_cost_key"),
+        F.when(c.isin(TYPE2, DISCONTINUED), old_all).when(c == TYPE1, old_t1).alias("old_attributes"),
+        F.when(c.isin(NEW, TYPE2), cur_all).when(c == TYPE1, new_t1).alias("new_attributes"),
+        F.when(c == NEW, F.lit(NOTE_FIRST_LOAD if first_load else NOTE_NEW))
+        .when(c == TYPE2, note(config.type2))
+        .when(c == TYPE1, note(config.type1))
+        .otherwise(F.lit(NOTE_GONE))
+        .alias("notes"),
+        F.lit(logged_at or dt.datetime.now()).cast("timestamp_ntz").alias("logged_at"),
+    )
+    counts = classed.agg(
+        F.count_if(c == NEW).cast("long").alias("inserted_new"),
+        F.count_if(c == TYPE2).cast("long").alias("closed"),
+        F.count_if(c == TYPE2).cast("long").alias("opened"),
+        F.count_if(c == TYPE1).cast("long").alias("updated_t1"),
+        F.count_if(c == DISCONTINUED).cast("long").alias("discontinued"),
+        F.count_if(c == UNCHANGED).cast("long").alias("unchanged"),
+        F.count_if(c != UNCHANGED).cast("long").alias("audit_logged"),
+    ).select(F.lit(snapshot_date).alias("snapshot_date"), "*")
+    return MergeResult(new_dimension, log, counts, violations)
