@@ -368,3 +368,31 @@ def nightly_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
         F.coalesce(F.col("cost_merged"), F.lit(False)).alias("cost_merged"),
     )
+
+
+def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop and step of the nightly load: rows in, out and changed,
+    and the step's status.  Durations are recorded by the nightly job as it
+    runs; a one-pass build over all drops has none per drop."""
+    w = _wh(spark, data_dir)
+    daily = nightly_load_counts(spark, data_dir)
+    merges = w.history.counts.select(
+        F.col("snapshot_date").alias("drop_date"), F.col("audit_logged").alias("changed"),
+        (F.col("inserted_new") + F.col("closed") + F.col("updated_t1") + F.col("discontinued") + F.col("unchanged")).alias("keys"),
+    )
+    gate = w.gate.select("drop_date", "passed", (F.col("sales_rows") + F.col("movement_rows")).alias("rows_in"))
+
+    def step(df: DataFrame, task: str, rows_in, rows_out, changed, status) -> DataFrame:
+        return df.select(
+            F.col("drop_date").alias("run_date"), F.lit(task).alias("task_id"), F.lit(status).alias("status") if isinstance(status, str) else status.alias("status"),
+            rows_in.cast("long").alias("rows_in"), rows_out.cast("long").alias("rows_out"), changed.cast("long").alias("rows_changed"),
+            F.lit(None).cast("double").alias("duration_seconds"),
+        )
+
+    ok = F.when(F.col("passed"), F.lit("success")).otherwise(F.lit("failed"))
+    return (
+        step(gate, "dq_row_count_gate", F.col("rows_in"), F.col("rows_in"), F.lit(0), ok)
+        .unionByName(step(merges, "merge_dim_product_cost", F.col("keys"), F.col("keys"), F.col("changed"), "success"))
+        .unionByName(step(daily, "load_fact_sales", F.col("sales_read"), F.col("sales_inserted"), F.col("sales_rejected"), "success"))
+        .unionByName(step(daily, "load_fact_inventory_movements", F.col("movements_read"), F.col("movements_inserted"), F.col("movements_rejected"), "success"))
+    )
