@@ -50,7 +50,8 @@ class LoadResult:
 
 
 def _present(dim: DataFrame, key: str, alias: str) -> DataFrame:
-    return dim.select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}__ok", F.lit(True))
+    """Membership test columns for a dimension (unique by ``key``)."""
+    return dim.select(F.col(key).alias(alias), F.lit(True).alias(f"{alias}__ok"))
 
 
 def _first_loadable(df: DataFrame, id_col: str, loaded_ids: DataFrame | None) -> DataFrame:
@@ -251,10 +252,8 @@ def count_rows(
     clean = flag_inventory_snapshot(raw).where(F.col("drop_reason").isNull()).drop("drop_reason")
     start, end = calendar
     clean = clean.where(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
-    clean = join_dimension(clean, products.select("sku").distinct(), "sku", "left_semi")
-    clean = join_dimension(
-        clean, stores.select(F.col("store_id").alias("warehouse_id")).distinct(), "warehouse_id", "left_semi"
-    )
+    clean = join_dimension(clean, products.select("sku"), "sku", "left_semi")
+    clean = join_dimension(clean, stores.select(F.col("store_id").alias("warehouse_id")), "warehouse_id", "left_semi")
     return clean.select(
         "snapshot_date",
         date_key("snapshot_date").alias("date_key"),

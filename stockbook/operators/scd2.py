@@ -437,6 +437,8 @@ def build_history(
     """
     spark = cleaned.sparkSession
     sequence = snapshot_sequence(snapshot_dates, cleaned, batch)
+    if persist:
+        sequence = sequence.persist(StorageLevel.MEMORY_AND_DISK)
     classed = classify_rows(cleaned, sequence, config, batch)
     if persist:
         classed = classed.persist(StorageLevel.MEMORY_AND_DISK)
