@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockbook.operators.joins import join_dimension
+
 PAIR = ["sku", "warehouse_id"]
 
 LOOKBACK_DAYS = 90
@@ -169,34 +171,43 @@ def effective_scope(scope: DataFrame, ledger: DataFrame, start: dt.date | Column
     """Pairs to reconcile from ``start``: in scope, or removed on or after
     ``start``; when there are none, every pair that ever moved.
 
-    The fallback is an anti join against at most one row of the first set,
-    so no count travels to the driver.
+    Whether the first set is empty is one scalar (a ``limit(1)`` probe), so
+    the fallback scan of the ledger only runs when it is needed.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     active = scope.where(F.col("is_in_scope") | (F.col("removed_at") >= start_col)).select(*PAIR)
-    everyone = ledger.select(*PAIR).distinct()
-    fallback = everyone.join(F.broadcast(active.limit(1).select(F.lit(1).alias("__any"))), F.lit(True), "left_anti")
-    return active.unionByName(fallback)
+    if active.limit(1).count() > 0:
+        return active
+    return ledger.select(*PAIR).distinct()
 
 
 def _balance_intervals(ledger: DataFrame, pairs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per pair: each day on which its balance changes within
     [start, end] (movements before ``start`` fold into ``start``), the
-    balance from then on, and the last day it holds."""
+    balance from then on, and the last day it holds.
+
+    The ledger is aggregated per pair and day first (map-side combined);
+    every pair also gets a zero seed on ``start`` so it has a row even when
+    all its movements are later.  Where a seed and a real row share a day,
+    only the day's last row (holding the full running sum) is kept.
+    """
     s, e = F.lit(start), F.lit(end)
     daily = (
         ledger.where(F.col("movement_date") <= e)
         .groupBy(*PAIR, F.greatest(F.col("movement_date"), s).alias("day"))
         .agg(F.sum("quantity").cast("long").alias("net"))
     )
+    scoped = join_dimension(daily, pairs, PAIR, "left_semi")
     seeds = pairs.select(*PAIR, s.alias("day"), F.lit(0).cast("long").alias("net"))
-    scoped = daily.join(pairs, PAIR, "left_semi").unionByName(seeds)
-    w = Window.partitionBy(*PAIR).orderBy("day")
-    per_day = scoped.groupBy(*PAIR, "day").agg(F.sum("net").alias("net"))
-    with_balance = per_day.withColumn(
+    w = Window.partitionBy(*PAIR).orderBy("day", "net")
+    rows = scoped.unionByName(seeds).withColumn(
         "balance", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(w), 1), e))
-    return with_balance.select(*PAIR, "day", "until", "balance")
+    ).withColumn("__next", F.lead("day").over(w))
+    last_of_day = rows.where(F.col("__next").isNull() | (F.col("__next") != F.col("day")))
+    w2 = Window.partitionBy(*PAIR).orderBy("day")
+    return last_of_day.select(
+        *PAIR, "day", F.coalesce(F.date_sub(F.lead("day").over(w2), 1), e).alias("until"), "balance"
+    )
 
 
 def check_range(start: dt.date | None, end: dt.date | None) -> None:
