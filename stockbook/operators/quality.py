@@ -116,11 +116,11 @@ def check_constraints(clean_sales: DataFrame, clean_moves: DataFrame, stores: Da
     t, q = F.col("movement_type"), F.col("quantity")
     sign = (t.isin("receipt", "transfer_in") & (q > 0)) | (t.isin("sale_out", "transfer_out") & (q < 0)) | (t == "adjustment")
     return (
-        _violations(clean_sales, "sale_extract", "sale_quantity_nonzero", F.col("quantity") != 0, "transaction_id", F.col("drop_date"))
-        .unionByName(_violations(clean_moves, "stock_moves", "movement_type_allowed", t.isin(*MOVEMENT_TYPES), "movement_id", F.col("drop_date")))
-        .unionByName(_violations(clean_moves, "stock_moves", "movement_sign", sign, "movement_id", F.col("drop_date")))
+        _violations(clean_sales, "clean_transactions", "sale_quantity_nonzero", F.col("quantity") != 0, "transaction_id", F.col("drop_date"))
+        .unionByName(_violations(clean_moves, "clean_inv_movements", "movement_type_allowed", t.isin(*MOVEMENT_TYPES), "movement_id", F.col("drop_date")))
+        .unionByName(_violations(clean_moves, "clean_inv_movements", "movement_sign", sign, "movement_id", F.col("drop_date")))
         .unionByName(
-            _violations(stores, "store_master", "store_type_allowed", F.col("store_type").isin(*STORE_TYPES), "store_id", F.lit(None).cast("date"))
+            _violations(stores, "dim_store", "store_type_allowed", F.col("store_type").isin(*STORE_TYPES), "store_id", F.lit(None).cast("date"))
         )
     )
 
@@ -158,12 +158,12 @@ def foreign_keys(clean_sales: DataFrame, clean_moves: DataFrame, clean_counts: D
         )
 
     return (
-        missing(clean_sales, "sale_extract", "sku", prod)
-        .unionByName(missing(clean_sales, "sale_extract", "store_id", store))
-        .unionByName(missing(clean_moves, "stock_moves", "sku", prod))
-        .unionByName(missing(clean_moves, "stock_moves", "warehouse_id", store))
-        .unionByName(missing(clean_counts, "stock_counts", "sku", prod))
-        .unionByName(missing(clean_counts, "stock_counts", "warehouse_id", store))
+        missing(clean_sales, "clean_transactions", "sku", prod)
+        .unionByName(missing(clean_sales, "clean_transactions", "store_id", store))
+        .unionByName(missing(clean_moves, "clean_inv_movements", "sku", prod))
+        .unionByName(missing(clean_moves, "clean_inv_movements", "warehouse_id", store))
+        .unionByName(missing(clean_counts, "clean_inventory_snapshot", "sku", prod))
+        .unionByName(missing(clean_counts, "clean_inventory_snapshot", "warehouse_id", store))
     )
 
 
