@@ -75,6 +75,28 @@ def _first_loadable(df: DataFrame, id_col: str, loaded_ids: DataFrame | None) ->
     return df.withColumn("__reason", reason)
 
 
+def resolve_dimension_keys(
+    rows: DataFrame,
+    lookups: list[tuple[DataFrame, str, str, str]],
+) -> LoadResult:
+    """Swap natural keys for surrogate keys.
+
+    ``lookups`` holds ``(dimension, natural key in rows, natural key in the
+    dimension, surrogate key column)``.  Each lookup is a left join, so no
+    row vanishes: rows that found every key are ``loaded``; the others come
+    back in ``rejects`` with ``reason`` naming the first key not found.
+    """
+    out = rows
+    reason = None
+    for dim, row_key, dim_key, key_col in lookups:
+        side = dim.select(F.col(dim_key).alias(f"__{key_col}_nk"), F.col(key_col))
+        out = join_dimension(out, side, F.col(row_key) == F.col(f"__{key_col}_nk"), "left").drop(f"__{key_col}_nk")
+        miss = F.when(F.col(key_col).isNull(), F.lit(f"unknown_{row_key}"))
+        reason = miss if reason is None else F.coalesce(reason, miss)
+    out = out.withColumn("reason", reason if reason is not None else F.lit(None).cast("string"))
+    return LoadResult(out.where(F.col("reason").isNull()).drop("reason"), out.where(F.col("reason").isNotNull()))
+
+
 def classify_sales(
     raw: DataFrame,
     products: DataFrame,

@@ -210,6 +210,35 @@ def _balance_intervals(ledger: DataFrame, pairs: DataFrame, start: dt.date, end:
     )
 
 
+def date_scaffold(pairs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every pair on every calendar day from ``start`` to ``end``.
+
+    The day list is sized by the calendar, so it is broadcast; the pairs
+    are never shuffled.
+    """
+    check_range(start, end)
+    spark = pairs.sparkSession
+    days = spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("balance_date"))
+    return pairs.select(*PAIR).crossJoin(F.broadcast(days))
+
+
+def asof_forward_fill(scaffold: DataFrame, balances: DataFrame) -> DataFrame:
+    """The latest balance on or before each scaffold day, else 0.
+
+    Balances (``movement_date``, ``balance``) and scaffold rows are unioned
+    and ordered by day with balances first; ``last(..., ignorenulls)`` over
+    the pair's window carries the balance forward, and only scaffold rows
+    are kept.  General as-of join without a per-row correlated lookup.
+    """
+    b = balances.select(*PAIR, F.col("movement_date").alias("balance_date"), F.col("balance"), F.lit(0).alias("__side"))
+    s = scaffold.select(*PAIR, "balance_date", F.lit(None).cast("long").alias("balance"), F.lit(1).alias("__side"))
+    w = Window.partitionBy(*PAIR).orderBy("balance_date", "__side").rowsBetween(Window.unboundedPreceding, 0)
+    filled = b.unionByName(s).withColumn("__carried", F.last("balance", ignorenulls=True).over(w))
+    return filled.where(F.col("__side") == 1).select(
+        "balance_date", *PAIR, F.coalesce(F.col("__carried"), F.lit(0)).cast("long").alias("derived_qty")
+    )
+
+
 def check_range(start: dt.date | None, end: dt.date | None) -> None:
     if start is not None and end is not None and start > end:
         raise ValueError(f"start {start} is after end {end}")
