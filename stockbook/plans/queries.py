@@ -396,3 +396,64 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(step(daily, "load_fact_sales", F.col("sales_read"), F.col("sales_inserted"), F.col("sales_rejected"), "success"))
         .unionByName(step(daily, "load_fact_inventory_movements", F.col("movements_read"), F.col("movements_inserted"), F.col("movements_rejected"), "success"))
     )
+
+
+# -- the same answers in plain SQL (DuckDB dialect), over views named like the tables ---------
+
+STAGED_ROW_COUNTS_SQL = """
+SELECT 'sale_extract' AS table_name, strftime(drop_date, '%Y-%m-%d') AS batch, count(*) AS rows FROM sale_extract GROUP BY 2
+UNION ALL SELECT 'stock_moves', strftime(drop_date, '%Y-%m-%d'), count(*) FROM stock_moves GROUP BY 2
+UNION ALL SELECT 'cost_extract', strftime(snapshot_date, '%Y-%m-%d'), count(*) FROM cost_extract GROUP BY 2
+UNION ALL SELECT 'stock_counts', NULL, count(*) FROM stock_counts
+UNION ALL SELECT 'product_catalog', NULL, count(*) FROM product_catalog
+UNION ALL SELECT 'store_master', NULL, count(*) FROM store_master
+"""
+
+SALE_COPIES_SQL = """
+SELECT drop_date, transaction_id, min(line_no) AS kept_line_no, count(*) AS copies
+FROM sale_extract GROUP BY drop_date, transaction_id
+"""
+
+MIXED_DATE_READINGS_SQL = """
+SELECT raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                 THEN try(make_date(CAST(split_part(raw, '-', 1) AS INT), CAST(split_part(raw, '-', 2) AS INT), CAST(split_part(raw, '-', 3) AS INT)))
+            WHEN regexp_full_match(raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                 THEN try(make_date(CAST(split_part(raw, '/', 3) AS INT), CAST(split_part(raw, '/', 2) AS INT), CAST(split_part(raw, '/', 1) AS INT)))
+       END AS parsed
+FROM (SELECT DISTINCT transaction_date AS raw FROM sale_extract WHERE transaction_date IS NOT NULL)
+"""
+
+SKU_SPELLINGS_SQL = """
+SELECT raw,
+       upper(regexp_replace(regexp_replace(raw,
+             '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ''),
+             '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '')) AS normalised
+FROM (SELECT DISTINCT sku AS raw FROM sale_extract WHERE sku IS NOT NULL)
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT 'sale_extract' AS table_name, CAST(NULL AS VARCHAR) AS scope, transaction_id AS key_value, count(*) AS copies
+FROM sale_extract WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stock_moves', NULL, movement_id, count(*) FROM stock_moves WHERE movement_id IS NOT NULL GROUP BY movement_id HAVING count(*) > 1
+UNION ALL
+SELECT 'cost_extract', strftime(snapshot_date, '%Y-%m-%d'), k, count(*)
+FROM (SELECT snapshot_date,
+             upper(regexp_replace(regexp_replace(sku, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ''),
+                   '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '')) AS k
+      FROM cost_extract)
+WHERE k IS NOT NULL GROUP BY snapshot_date, k HAVING count(*) > 1
+"""
+
+DROP_GATE_SQL = """
+WITH drops AS (SELECT drop_date FROM sale_extract UNION SELECT drop_date FROM stock_moves),
+     s AS (SELECT drop_date, count(*) AS n FROM sale_extract GROUP BY 1),
+     m AS (SELECT drop_date, count(*) AS n FROM stock_moves GROUP BY 1),
+     c AS (SELECT snapshot_date, count(*) AS n FROM cost_extract GROUP BY 1),
+     eff AS (SELECT d.drop_date, max(c.snapshot_date) AS snapshot_date FROM drops d LEFT JOIN c ON c.snapshot_date <= d.drop_date GROUP BY 1)
+SELECT d.drop_date, coalesce(s.n, 0) AS sales_rows, coalesce(m.n, 0) AS movement_rows, coalesce(c.n, 0) AS cost_rows,
+       coalesce(s.n, 0) > 0 AND coalesce(m.n, 0) > 0 AND coalesce(c.n, 0) > 0 AS passed
+FROM drops d LEFT JOIN s USING (drop_date) LEFT JOIN m USING (drop_date)
+     LEFT JOIN eff USING (drop_date) LEFT JOIN c ON c.snapshot_date = eff.snapshot_date
+"""
