@@ -12,7 +12,7 @@ first copy hides a good later one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.functions import (
@@ -26,27 +26,38 @@ from stockbook.functions import (
 REPEAT, MISSING, INVALID = "repeat", "missing", "invalid"
 
 
-def first_in_group(keys: list[str | Column], order: list[str | Column]) -> Column:
-    """True for the first row of each key group in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return F.row_number().over(w) == 1
+def attach_first(parsed: DataFrame, keys: list[str], order: str = "line_no", kept: DataFrame | None = None) -> DataFrame:
+    """Add ``__first``: true for the first row of each key group in ``order``.
+
+    The first ordinal per group comes from an aggregate, which is combined
+    map-side, so even a group of copies holding a third of all rows costs one
+    small partial result per task.  It is joined back on the keys *and* the
+    ordinal, so the rows of a hot group spread over partitions by ordinal
+    instead of meeting in one task.  ``kept`` may carry the per-group
+    table (``keys`` plus ``__kept``) with extra columns to attach.
+    """
+    if kept is None:
+        kept = parsed.groupBy(*keys).agg(F.min(order).alias("__kept"))
+    renamed = kept.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *[c for c in kept.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys] + [F.col(order) == F.col("__kept")]
+    joined = parsed.join(renamed, cond, "left")
+    return joined.withColumn("__first", F.col("__kept").isNotNull()).drop(*[f"__g_{k}" for k in keys], "__kept")
 
 
-def first_in_drop(id_col: str, batch: str = "drop_date", order: str = "line_no") -> Column:
-    """First row of an id within its drop (lowest ``order``).
+def spread(raw: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition raw rows on the columns the first-row join uses.
 
-    Computed on a window partitioned by the id alone, ordered by drop and
-    ordinal: later per-id windows (the cross-drop load rule) then reuse the
-    same shuffle instead of repartitioning by (drop, id) and again by id.
+    The join needs this shuffle anyway; doing it before parsing lets the
+    per-row work run in parallel even when the input arrives as a few large
+    files, and the join then reuses the partitioning.  Including the ordinal
+    spreads a group of copies over many partitions.
     """
-    w = Window.partitionBy(id_col).orderBy(batch, order)
-    prev = F.lag(batch).over(w)
-    return prev.isNull() | (prev != F.col(batch))
+    return raw.repartition(*cols)
 
 
 def dedup_keep_first(df: DataFrame, keys: list[str], order: str = "line_no") -> DataFrame:
     """Keep the first row per key in file order; the other copies are dropped."""
-    return df.withColumn("__first", first_in_group(keys, [order])).where("__first").drop("__first")
+    return attach_first(df, keys, order).where("__first").drop("__first")
 
 
 def dedup_summary(df: DataFrame, keys: list[str], order: str = "line_no") -> DataFrame:
@@ -67,21 +78,13 @@ def _any_null(cols: list[Column]) -> Column:
     return out
 
 
-def spread_by(raw: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition raw rows on the key their first window is partitioned
-    by.  The window needs this shuffle anyway; doing it before parsing lets
-    the per-row work run in parallel even when the input arrives as a few
-    large files, and the later per-key windows reuse the partitioning."""
-    return raw.repartition(*cols)
-
-
-def flag_transactions(raw: DataFrame) -> DataFrame:
-    """Sale lines, parsed, with ``drop_reason``; see :func:`clean_transactions`."""
-    raw = spread_by(raw, "transaction_id")
+def parse_transactions(raw: DataFrame) -> DataFrame:
+    """Sale lines with every column read; no rows dropped."""
+    raw = spread(raw, "drop_date", "transaction_id", "line_no")
     sku = normalise_sku("sku")
     qty = read_int("quantity", allow_point_zero=True)
     price = read_decimal("unit_price", 10, 2)
-    parsed = raw.select(
+    return raw.select(
         "drop_date",
         "line_no",
         "transaction_id",
@@ -94,15 +97,16 @@ def flag_transactions(raw: DataFrame) -> DataFrame:
         "customer_id",
         "payment_method",
         (qty < 0).alias("is_return"),
-        first_in_drop("transaction_id").alias("__first"),
-    )
-    reason = (
-        F.when(~F.col("__first"), F.lit(REPEAT))
-        .when(
-            _any_null([F.col(c) for c in ("transaction_id", "store_id", "sku", "transaction_date")]),
-            F.lit(MISSING),
-        )
     )
+
+
+SALE_REQUIRED = ("transaction_id", "store_id", "sku", "transaction_date")
+
+
+def flag_transactions(raw: DataFrame) -> DataFrame:
+    """Sale lines, parsed, with ``drop_reason``; see :func:`clean_transactions`."""
+    parsed = attach_first(parse_transactions(raw), ["drop_date", "transaction_id"])
+    reason = F.when(~F.col("__first"), F.lit(REPEAT)).when(_any_null([F.col(c) for c in SALE_REQUIRED]), F.lit(MISSING))
     return parsed.withColumn("drop_reason", reason).drop("__first")
 
 
@@ -135,9 +139,9 @@ def sign_ok(movement_type: Column, quantity: Column) -> Column:
     return ~F.coalesce(outbound | inbound, F.lit(False))
 
 
-def flag_inv_movements(raw: DataFrame) -> DataFrame:
-    """Movement rows, parsed, with ``drop_reason``; see :func:`clean_inv_movements`."""
-    raw = spread_by(raw, "movement_id")
+def parse_inv_movements(raw: DataFrame) -> DataFrame:
+    """Movement rows with every column read and ``sign_ok``; no rows dropped."""
+    raw = spread(raw, "drop_date", "movement_id", "line_no")
     parsed = raw.select(
         "drop_date",
         "line_no",
@@ -149,12 +153,17 @@ def flag_inv_movements(raw: DataFrame) -> DataFrame:
         read_int("quantity").alias("quantity"),
         "reference_id",
         "notes",
-        first_in_drop("movement_id").alias("__first"),
-    ).withColumn("sign_ok", sign_ok(F.col("movement_type"), F.col("quantity")))
-    required = ("movement_id", "sku", "warehouse_id", "movement_type", "quantity", "movement_date")
-    reason = F.when(~F.col("__first"), F.lit(REPEAT)).when(
-        _any_null([F.col(c) for c in required]), F.lit(MISSING)
     )
+    return parsed.withColumn("sign_ok", sign_ok(F.col("movement_type"), F.col("quantity")))
+
+
+MOVEMENT_REQUIRED = ("movement_id", "sku", "warehouse_id", "movement_type", "quantity", "movement_date")
+
+
+def flag_inv_movements(raw: DataFrame) -> DataFrame:
+    """Movement rows, parsed, with ``drop_reason``; see :func:`clean_inv_movements`."""
+    parsed = attach_first(parse_inv_movements(raw), ["drop_date", "movement_id"])
+    reason = F.when(~F.col("__first"), F.lit(REPEAT)).when(_any_null([F.col(c) for c in MOVEMENT_REQUIRED]), F.lit(MISSING))
     return parsed.withColumn("drop_reason", reason).drop("__first")
 
 
@@ -180,7 +189,7 @@ def flag_cost_master(raw: DataFrame) -> DataFrame:
         "uom",
         read_timestamp("extracted_at").alias("extracted_at"),
     )
-    parsed = parsed.withColumn("__first", first_in_group(["snapshot_date", "sku"], ["line_no"]))
+    parsed = attach_first(parsed, ["snapshot_date", "sku"])
     reason = (
         F.when(~F.col("__first"), F.lit(REPEAT))
         .when(_any_null([F.col("sku"), F.col("supplier_id"), F.col("unit_cost")]), F.lit(MISSING))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockbook.functions import date_key, normalise_sku, parse_mixed_dates, read_flag
@@ -56,9 +56,13 @@ def dim_date(
 
 
 def _one_row_per(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Keep one row per key (the least in ``order``, so reruns agree)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    """Keep one row per key: the least by ``order`` (NULLs last), so reruns
+    agree.  An aggregate, combined map-side, so many copies of one key
+    never gather in one task."""
+    others = [c for c in df.columns if c != key]
+    rank = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in order])
+    best = df.groupBy(key).agg(F.min_by(F.struct(*others), rank).alias("__row"))
+    return best.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
 
 
 def dim_product(catalog: DataFrame) -> DataFrame:
@@ -128,7 +132,9 @@ def insert_if_absent(target_keys: DataFrame, rows: DataFrame, keys: list[str], o
     """Rows to append: one per key (the first in ``order`` when given),
     only for keys the target does not hold.  The first write wins."""
     if order is not None:
-        rows = rows.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(order))).where("__rn = 1").drop("__rn")
+        others = [c for c in rows.columns if c not in keys]
+        best = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("__row"))
+        rows = best.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
     else:
         rows = rows.dropDuplicates(keys)
     return rows.join(target_keys.select(*keys), keys, "left_anti")

@@ -18,11 +18,18 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.functions import date_key
-from stockbook.operators.cleaning import MISSING, REPEAT, flag_inv_movements, flag_inventory_snapshot, flag_transactions
+from stockbook.operators.cleaning import (
+    MOVEMENT_REQUIRED,
+    SALE_REQUIRED,
+    attach_first,
+    flag_inventory_snapshot,
+    parse_inv_movements,
+    parse_transactions,
+)
 from stockbook.operators.dimensions import CALENDAR_END, CALENDAR_START
 from stockbook.operators.joins import join_dimension
 
@@ -54,25 +61,39 @@ def _present(dim: DataFrame, key: str, alias: str) -> DataFrame:
     return dim.select(F.col(key).alias(alias), F.lit(True).alias(f"{alias}__ok"))
 
 
-def _first_loadable(df: DataFrame, id_col: str, loaded_ids: DataFrame | None) -> DataFrame:
-    """Mark the row that loads for each id: the passing row of the earliest
-    drop, unless the id is already in the fact.  ``__reason`` becomes
-    ``duplicate`` for rows of later drops and for ids already loaded."""
+def _classify(parsed: DataFrame, id_col: str, check: Column, loaded_ids: DataFrame | None) -> DataFrame:
+    """Attach the load decision to every parsed raw row.
+
+    ``check`` gives a row's first failing check (NULL when it passes).
+    Per drop and id, an aggregate finds the first row and whether it passes;
+    per id, the earliest drop whose first row passes is where the id loads.
+    Both are map-side combined, and the per-(drop, id) table has at most one
+    row per drop for any id, so a hot id never gathers in one task.  The
+    result is joined back on (drop, id, ordinal).  ``__reason`` is
+    ``duplicate`` for a row that is not first in its drop, for an id already
+    in the fact, and for every row of a drop after the one the id loads from.
+    """
+    v = parsed.withColumn("__check", check)
+    per_drop = v.groupBy("drop_date", id_col).agg(
+        F.min("line_no").alias("__kept"),
+        F.min_by(F.col("__check").isNull(), F.col("line_no")).alias("__first_ok"),
+    )
+    load_drop = per_drop.where("__first_ok").groupBy(id_col).agg(F.min("drop_date").alias("__load_drop"))
+    kept = per_drop.join(load_drop, id_col, "left")
     if loaded_ids is not None:
         seen = loaded_ids.select(F.col(id_col)).distinct().withColumn("__seen", F.lit(True))
-        df = df.join(seen, id_col, "left")
+        kept = kept.join(seen, id_col, "left")
     else:
-        df = df.withColumn("__seen", F.lit(False))
-    ok = F.col("__reason").isNull()
-    by_id = Window.partitionBy(id_col)
-    df = df.withColumn("__load_drop", F.min(F.when(ok, F.col("drop_date"))).over(by_id))
+        kept = kept.withColumn("__seen", F.lit(None).cast("boolean"))
+    out = attach_first(v, ["drop_date", id_col], kept=kept.drop("__first_ok"))
     later = F.col("__load_drop").isNotNull() & (F.col("drop_date") > F.col("__load_drop"))
     reason = (
-        F.when(F.coalesce(F.col("__seen"), F.lit(False)), F.lit("duplicate"))
+        F.when(~F.col("__first"), F.lit("duplicate"))
+        .when(F.coalesce(F.col("__seen"), F.lit(False)), F.lit("duplicate"))
         .when(later, F.lit("duplicate"))
-        .otherwise(F.col("__reason"))
+        .otherwise(F.col("__check"))
     )
-    return df.withColumn("__reason", reason)
+    return out.withColumn("__reason", reason).drop("__check", "__first", "__seen", "__load_drop")
 
 
 def resolve_dimension_keys(
@@ -110,22 +131,24 @@ def classify_sales(
     ``outside_calendar``, ``unknown_product``, ``unknown_store``,
     ``bad_quantity`` (NULL, unreadable or zero), ``missing_price``.
     """
-    flagged = flag_transactions(raw)
-    flagged = join_dimension(flagged, _present(products, "sku", "__p"), F.col("sku") == F.col("__p"), "left")
-    flagged = join_dimension(flagged, _present(stores, "store_id", "__s"), F.col("store_id") == F.col("__s"), "left")
+    parsed = parse_transactions(raw)
+    parsed = join_dimension(parsed, _present(products, "sku", "__p"), F.col("sku") == F.col("__p"), "left")
+    parsed = join_dimension(parsed, _present(stores, "store_id", "__s"), F.col("store_id") == F.col("__s"), "left")
     start, end = calendar
     d = F.col("transaction_date")
-    reason = (
-        F.when(F.col("drop_reason") == REPEAT, F.lit("duplicate"))
-        .when(F.col("drop_reason") == MISSING, F.lit("missing_field"))
+    missing = F.lit(False)
+    for c in SALE_REQUIRED:
+        missing = missing | F.col(c).isNull()
+    check = (
+        F.when(missing, F.lit("missing_field"))
         .when(~d.between(F.lit(start), F.lit(end)), F.lit("outside_calendar"))
         .when(F.col("__p__ok").isNull(), F.lit("unknown_product"))
         .when(F.col("__s__ok").isNull(), F.lit("unknown_store"))
         .when(F.col("quantity").isNull() | (F.col("quantity") == 0), F.lit("bad_quantity"))
         .when(F.col("unit_price").isNull(), F.lit("missing_price"))
     )
-    flagged = flagged.withColumn("__reason", reason).drop("__p", "__p__ok", "__s", "__s__ok", "drop_reason")
-    return _first_loadable(flagged, "transaction_id", loaded_ids)
+    parsed = parsed.withColumn("__c", check).drop("__p", "__p__ok", "__s", "__s__ok")
+    return _classify(parsed, "transaction_id", F.col("__c"), loaded_ids).drop("__c")
 
 
 def stamp_cost(sales: DataFrame, versions: DataFrame, unknown_key: int = -1) -> DataFrame:
@@ -223,21 +246,23 @@ def classify_movements(
     ``bad_type`` (not exactly one of the ledger types), ``bad_sign`` (zero,
     or a sign that contradicts the type).
     """
-    flagged = flag_inv_movements(raw)
-    flagged = join_dimension(flagged, _present(products, "sku", "__p"), F.col("sku") == F.col("__p"), "left")
-    flagged = join_dimension(flagged, _present(stores, "store_id", "__s"), F.col("warehouse_id") == F.col("__s"), "left")
+    parsed = parse_inv_movements(raw)
+    parsed = join_dimension(parsed, _present(products, "sku", "__p"), F.col("sku") == F.col("__p"), "left")
+    parsed = join_dimension(parsed, _present(stores, "store_id", "__s"), F.col("warehouse_id") == F.col("__s"), "left")
     start, end = calendar
-    reason = (
-        F.when(F.col("drop_reason") == REPEAT, F.lit("duplicate"))
-        .when(F.col("drop_reason") == MISSING, F.lit("missing_field"))
+    missing = F.lit(False)
+    for c in MOVEMENT_REQUIRED:
+        missing = missing | F.col(c).isNull()
+    check = (
+        F.when(missing, F.lit("missing_field"))
         .when(~F.col("movement_date").between(F.lit(start), F.lit(end)), F.lit("outside_calendar"))
         .when(F.col("__p__ok").isNull(), F.lit("unknown_product"))
         .when(F.col("__s__ok").isNull(), F.lit("unknown_warehouse"))
         .when(~F.col("movement_type").isin(*movement_types), F.lit("bad_type"))
         .when((F.col("quantity") == 0) | ~F.col("sign_ok"), F.lit("bad_sign"))
     )
-    flagged = flagged.withColumn("__reason", reason).drop("__p", "__p__ok", "__s", "__s__ok", "drop_reason")
-    return _first_loadable(flagged, "movement_id", loaded_ids)
+    parsed = parsed.withColumn("__c", check).drop("__p", "__p__ok", "__s", "__s__ok")
+    return _classify(parsed, "movement_id", F.col("__c"), loaded_ids).drop("__c")
 
 
 def load_movements(
@@ -289,12 +314,19 @@ def count_rows(
 
 def pick_counts(rows: DataFrame) -> DataFrame:
     """One row per (date, SKU, warehouse, source): latest time, NULL as
-    earliest, then the greatest quantity."""
+    earliest, then the greatest quantity.
+
+    An aggregate (``max_by`` over an explicit ordering), combined map-side,
+    so many repeated counts of one position never meet in one task.
+    """
     key = ["snapshot_date", "sku", "warehouse_id", "snapshot_source"]
-    w = Window.partitionBy(*key).orderBy(
-        F.col("snapshot_taken_at").desc_nulls_last(), F.col("reported_qty").desc_nulls_last()
+    t = F.col("snapshot_taken_at")
+    order = F.struct(t.isNotNull().alias("a"), t.alias("b"), F.col("reported_qty").alias("c"))
+    best = rows.groupBy(*key).agg(F.max_by(F.struct("reported_qty", "snapshot_taken_at", "date_key"), order).alias("__best"))
+    return best.select(
+        "snapshot_date", F.col("__best.date_key").alias("date_key"), "sku", "warehouse_id", "snapshot_source",
+        F.col("__best.reported_qty").alias("reported_qty"), F.col("__best.snapshot_taken_at").alias("snapshot_taken_at"),
     )
-    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(*COUNT_COLUMNS)
 
 
 def load_counts(

@@ -256,13 +256,17 @@ def dense_stock_balance(ledger: DataFrame, pairs: DataFrame, start: dt.date, end
 
 def latest_snapshot(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One reported figure per (day, SKU, warehouse) in the range: latest
-    ``snapshot_taken_at`` (NULL as earliest), then greatest source name."""
+    ``snapshot_taken_at`` (NULL as earliest), then greatest source name.
+    An aggregate, combined map-side, rather than a window."""
     rows = counts.where(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
-    w = Window.partitionBy("snapshot_date", *PAIR).orderBy(
-        F.col("snapshot_taken_at").desc_nulls_last(), F.col("snapshot_source").desc_nulls_last()
+    t = F.col("snapshot_taken_at")
+    order = F.struct(t.isNotNull().alias("a"), t.alias("b"), F.col("snapshot_source").alias("c"))
+    best = rows.groupBy("snapshot_date", *PAIR).agg(
+        F.max_by(F.struct("reported_qty", "snapshot_source", "snapshot_taken_at"), order).alias("__best")
     )
-    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(
-        "snapshot_date", *PAIR, "reported_qty", "snapshot_source", "snapshot_taken_at"
+    return best.select(
+        "snapshot_date", *PAIR, F.col("__best.reported_qty").alias("reported_qty"),
+        F.col("__best.snapshot_source").alias("snapshot_source"), F.col("__best.snapshot_taken_at").alias("snapshot_taken_at"),
     )
 
 

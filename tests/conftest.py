@@ -33,3 +33,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def data_dir(request):
     return f"{data_root()}/{request.param}"
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _release_cached_tables(spark):
+    """Persisted tables of one module are not needed by the next."""
+    yield
+    spark.catalog.clearCache()
