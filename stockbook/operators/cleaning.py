@@ -39,11 +39,28 @@ def attach_first(parsed: DataFrame, keys: list[str], order: str = "line_no", kep
     if kept is None:
         kept = parsed.groupBy(*keys).agg(F.min(order).alias("__kept"))
     renamed = kept.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *[c for c in kept.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys] + [F.col(order) == F.col("__kept")]
-    joined = parsed.join(renamed, cond, "left")
+    # Plain equality keeps the join on the columns the rows are partitioned
+    # by; rows with a NULL key take a separate null-safe join against the
+    # groups with a NULL key, one per value of the other keys (batch dates
+    # in every use here), which is small enough to broadcast.
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    plain = [F.col(k) == F.col(f"__g_{k}") for k in keys] + [F.col(order) == F.col("__kept")]
+    safe = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys] + [F.col(order) == F.col("__kept")]
+    main = parsed.where(~has_null).join(renamed, _all(plain), "left")
+    odd = parsed.where(has_null).join(F.broadcast(renamed.where(_any_null([F.col(f"__g_{k}") for k in keys]))), _all(safe), "left")
+    joined = main.unionByName(odd)
     return joined.withColumn("__first", F.col("__kept").isNotNull()).drop(*[f"__g_{k}" for k in keys], "__kept")
 
 
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def spread(raw: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition raw rows on the columns the first-row join uses.
 

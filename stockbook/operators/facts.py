@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.functions import date_key
@@ -65,10 +65,11 @@ def _classify(parsed: DataFrame, id_col: str, check: Column, loaded_ids: DataFra
     """Attach the load decision to every parsed raw row.
 
     ``check`` gives a row's first failing check (NULL when it passes).
-    Per drop and id, an aggregate finds the first row and whether it passes;
-    per id, the earliest drop whose first row passes is where the id loads.
-    Both are map-side combined, and the per-(drop, id) table has at most one
-    row per drop for any id, so a hot id never gathers in one task.  The
+    Per drop and id, an aggregate (combined map-side) finds the first row
+    and whether it passes; per id, a window over that small table finds the
+    earliest drop whose first row passes, which is where the id loads.  The
+    per-(drop, id) table has at most one row per drop for any id, so a hot
+    id never gathers its raw rows in one task.  The
     result is joined back on (drop, id, ordinal).  ``__reason`` is
     ``duplicate`` for a row that is not first in its drop, for an id already
     in the fact, and for every row of a drop after the one the id loads from.
@@ -78,8 +79,9 @@ def _classify(parsed: DataFrame, id_col: str, check: Column, loaded_ids: DataFra
         F.min("line_no").alias("__kept"),
         F.min_by(F.col("__check").isNull(), F.col("line_no")).alias("__first_ok"),
     )
-    load_drop = per_drop.where("__first_ok").groupBy(id_col).agg(F.min("drop_date").alias("__load_drop"))
-    kept = per_drop.join(load_drop, id_col, "left")
+    kept = per_drop.withColumn(
+        "__load_drop", F.min(F.when(F.col("__first_ok"), F.col("drop_date"))).over(Window.partitionBy(id_col))
+    )
     if loaded_ids is not None:
         seen = loaded_ids.select(F.col(id_col)).distinct().withColumn("__seen", F.lit(True))
         kept = kept.join(seen, id_col, "left")
