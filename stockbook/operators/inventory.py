@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.operators.joins import join_dimension
+from stockbook.operators.margin import ratio
 
 PAIR = ["sku", "warehouse_id"]
 
@@ -50,6 +51,40 @@ def stock_on_hand(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+COVER_WINDOW_DAYS = 28
+
+
+def stock_cover(ledger: DataFrame, as_of: dt.date | Column | None = None, days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Days of stock left per pair: stock on hand at ``as_of`` over the
+    average daily ``sale_out`` units of the ``days`` days ending on it.
+
+    ``as_of`` defaults to the latest movement date in the ledger (a scalar
+    subquery).  Stock and sales come from one conditional aggregate over
+    the ledger, so a pair with many movements is combined map-side before
+    the shuffle.  Cover is NULL when nothing sold in the window; pairs that
+    never moved by ``as_of`` are absent.
+    """
+    if as_of is None:
+        as_of = ledger.agg(F.max("movement_date")).scalar()
+    day = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    upto = ledger.where(F.col("movement_date") <= day)
+    in_window = (F.col("movement_date") > F.date_sub(day, days)) & (F.col("movement_type") == "sale_out")
+    agg = upto.groupBy(*PAIR).agg(
+        F.sum("quantity").cast("long").alias("on_hand"),
+        F.coalesce(F.sum(F.when(in_window, -F.col("quantity"))), F.lit(0)).cast("long").alias("units_out"),
+    )
+    dec = "decimal(18,0)"
+    units, stock = F.col("units_out").cast(dec), F.col("on_hand").cast(dec)
+    return agg.select(
+        *PAIR,
+        day.alias("as_of"),
+        "on_hand",
+        "units_out",
+        ratio(units, F.lit(days).cast(dec)).alias("avg_daily_out"),
+        ratio(stock * F.lit(days).cast(dec), units, 1).alias("cover_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reconciliation scope
 # ---------------------------------------------------------------------------

@@ -158,6 +158,12 @@ def category_cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- facts ------------------------------------------------------------------------------
 
 
+def supplier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, the share of its SKUs whose cost rose or fell between
+    consecutive versions of the cost history."""
+    return reports.supplier_cost_drift(_wh(spark, data_dir).cost_dimension)
+
+
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     from stockbook.operators.facts import SALE_COLUMNS
 
@@ -229,6 +235,12 @@ def on_hand(spark: SparkSession, data_dir: str, as_of: dt.date = STOCK_ON_HAND_D
     return inventory.stock_on_hand(_wh(spark, data_dir).ledger, as_of)
 
 
+def cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock left per SKU and warehouse at the latest movement day,
+    from the derived stock and the average daily sales of the last 28 days."""
+    return inventory.stock_cover(_wh(spark, data_dir).ledger)
+
+
 def scope_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir).scope
 
