@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockbook.llm.near_duplicates import near_duplicates
 from stockbook.llm.repeated_bytes import remove_repeated_bytes
 from stockbook.llm.repeated_passages import remove_repeated_passages
+from stockbook.llm.secrets import KINDS, find_secrets
 from stockbook.llm.shared import new_folder
 from stockbook.llm.token_files import read_tokens, write_tokens
 
@@ -49,3 +50,16 @@ def token_digests(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | Non
 def tokens_written(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: where its token ids start in the corpus, how many there are, and their checksum."""
     return token_digests(spark, table(spark, folder, "documents"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of the known kinds of secrets, a digest of their spans, and all spans with random strings."""
+    found = find_secrets(table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        name = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:3])]
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
