@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockbook.llm.contamination import benchmark_matches
 from stockbook.llm.near_duplicates import near_duplicates
+from stockbook.llm.quality import fit_rules, with_statistics
 from stockbook.llm.repeated_bytes import remove_repeated_bytes
 from stockbook.llm.repeated_passages import remove_repeated_passages
 from stockbook.llm.secrets import KINDS, find_secrets
-from stockbook.llm.shared import new_folder
+from stockbook.llm.shared import new_folder, stored
 from stockbook.llm.token_files import read_tokens, write_tokens
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+GOOD_ENOUGH = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +63,28 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
         name = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:3])]
+    def counted(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [counted(kind) for kind in range(3)]
     known = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their ids; their labels are never learned from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality score by rules learned from the labels of the others."""
+    docs = stored(with_statistics(table(spark, folder, "documents").select("doc_id", "text")).drop("text"))
+    known = docs.join(table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality"), "doc_id")
+    score = fit_rules(known, "quality").score()
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
+
+
+def leaked_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold half or more of a benchmark text, also in another order."""
+    return benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
