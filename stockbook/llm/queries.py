@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockbook.llm.contamination import benchmark_matches
+from stockbook.llm.line_templates import drop_recurring_lines
+from stockbook.llm.mixing import mix_sources
 from stockbook.llm.near_duplicates import near_duplicates
 from stockbook.llm.quality import fit_rules, with_statistics
 from stockbook.llm.repeated_bytes import remove_repeated_bytes
@@ -88,3 +90,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold half or more of a benchmark text, also in another order."""
     return benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, those dropped because their template recurs, and a digest of the rest."""
+    found = drop_recurring_lines(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"), "dropped")
+
+
+def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading plan of a flatter mix of sources: each document as often as its source is read."""
+    mixed = mix_sources(table(spark, folder, "documents"), evenness=0.95, repetitions=2.0)
+    return mixed.select("doc_id", "source", F.col("mix.pass").alias("pass"), F.col("mix.place").alias("place"))
