@@ -11,6 +11,7 @@ from stockbook.llm.contamination import benchmark_matches
 from stockbook.llm.line_templates import drop_recurring_lines
 from stockbook.llm.mixing import mix_sources
 from stockbook.llm.near_duplicates import near_duplicates
+from stockbook.llm.nearest import nearest_by_product
 from stockbook.llm.quality import fit_rules, with_statistics
 from stockbook.llm.repeated_bytes import remove_repeated_bytes
 from stockbook.llm.repeated_passages import remove_repeated_passages
@@ -102,3 +103,8 @@ def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
     """The reading plan of a flatter mix of sources: each document as often as its source is read."""
     mixed = mix_sources(table(spark, folder, "documents"), evenness=0.95, repetitions=2.0)
     return mixed.select("doc_id", "source", F.col("mix.pass").alias("pass"), F.col("mix.place").alias("place"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest integer inner product for every twentieth vector."""
+    return nearest_by_product(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
