@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from stockbook.llm import chunks as ch
 from stockbook.llm.hashing import BYTE_BASE, Stretches, covered, flat, gathered, slabs, sliding_min, whole_windows
 
-BUCKETS_PER_CHUNK = 4
+CHUNK_BYTES = 4 << 20
+BUCKETS_PER_CHUNK = 8
+SLICE = 1 << 16
 SEGMENTS = "bucket int, chunk int, text binary, lengths binary, ids binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, removed array<struct<start:long,end:long>>"
 
@@ -112,16 +114,24 @@ def _send_segments(docs: pa.Table, replies: pa.Table, width: int, chunks: int) -
 def repeats_by_suffix_order(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """For each start, in text order: do the `width` bytes there also begin at an earlier start?
 
-    The stable sort leaves equal prefixes in text order, so the earliest one
-    leads its run and every other has a smaller position next to it.
+    The suffixes are ordered by their first bytes, then slice by slice in
+    full.  Both sorts are stable and leave equal prefixes in text order, so
+    the earliest one leads its run and every other has a smaller position
+    next to it.
     """
-    if not len(starts):
-        return np.zeros(0, dtype=bool)
-    prefixes = np.lib.stride_tricks.sliding_window_view(text, width)[starts].view(f"S{width}").ravel()
-    suffixes = np.argsort(prefixes, kind="stable")
-    ordered = prefixes[suffixes]
     repeats = np.zeros(len(starts), dtype=bool)
-    repeats[suffixes[1:]] = ordered[1:] == ordered[:-1]
+    lead = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(min(8, width)):
+        lead = (lead << np.uint64(8)) | text[starts + i]
+    suffixes = np.argsort(lead, kind="stable")
+    borders = np.append(np.flatnonzero(np.diff(lead[suffixes])) + 1, len(starts))
+    at = 0
+    while at < len(starts):
+        end = borders[min(np.searchsorted(borders, at + SLICE), len(borders) - 1)]
+        prefixes = np.lib.stride_tricks.sliding_window_view(text, width)[starts[suffixes[at:end]]].view(f"S{width}").ravel()
+        order = np.argsort(prefixes, kind="stable")
+        repeats[suffixes[at:end][order[1:]]] = prefixes[order[1:]] == prefixes[order[:-1]]
+        at = end
     return repeats
 
 
@@ -156,7 +166,7 @@ def _clean(docs: pa.Table, replies: pa.Table, width: int, chunks: int) -> pa.Tab
     said = sorted((b, bits) for b, s, bits in zip(*(replies[c].to_pylist() for c in ("bucket", "step", "bits")), strict=True) if s == 1)
     answers = ch.joined_bits((bits, n) for (_, bits), n in zip(said, totals, strict=True))
     hits = np.zeros(max(0, len(runs.data) - width + 1), dtype=bool)
-    every = gathered(np.arange(len(hits)), runs.begins[picked], runs.ends[picked])
+    every = gathered(np.arange(len(hits), dtype=np.int32), runs.begins[picked], runs.ends[picked])
     repeats = np.ones(len(every), dtype=bool)
     repeats[np.repeat(first, sizes)] = answers
     hits[every] = repeats
@@ -181,7 +191,7 @@ def _clean(docs: pa.Table, replies: pa.Table, width: int, chunks: int) -> pa.Tab
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = ch.CHUNK_BYTES
+    docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Remove every byte covered by a string of `width` bytes that also starts earlier in the corpus.
 
