@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockbook.llm.shared import stored
+
 LEADING_TOKENS = 3
 
 
@@ -30,34 +32,40 @@ def drop_recurring_lines(
     lines and count for none.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    marked = F.regexp_replace("text", "[0-9]+", "0")
-    lines = rows.where("doc_id is not null").select("doc_id", F.explode(F.split(marked, "\n")).alias("line")).withColumn("line", F.trim("line"))
-    spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
-    leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
-    lines = lines.where(spaces >= LEADING_TOKENS - 1).select("doc_id", leaf.alias("leaf"), F.xxhash64("line").alias("content"), "line")
-
-    # Leaves of one document cannot recur; only the others' lines are looked at.
-    spread = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("content").alias("a"), F.max("content").alias("b"))
-    shared = spread.where("low < high").select("leaf", (F.col("a") != F.col("b")).alias("varied"))
-    uses = lines.select("doc_id", "leaf", "content").distinct().join(shared, "leaf")
-
-    # Where a leaf has several contents, count its tokens by position, once per content.
-    varied = lines.join(shared.where("varied").select("leaf"), "leaf", "left_semi")
-    contents = varied.groupBy("leaf", "content").agg(F.first("line").alias("line"), F.count("*").alias("n"))
-    tokens = contents.select("leaf", "content", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    known = rows.where("doc_id is not null")
+    uses = stored(_lines(known).select("doc_id", "leaf", "content").distinct())
+
+    # A leaf of one document cannot recur.
+    spread = uses.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("content").alias("a"), F.max("content").alias("b"))
+    uses = stored(uses.join(spread.where("low < high").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "leaf"))
+
+    # Where a leaf has several contents, one document of each shows its tokens.
+    contents = uses.where("varied").groupBy("leaf", "content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    shown = contents.groupBy("doc_id").agg(F.collect_list(F.struct("content", "n")).alias("shown"))
+    held = _lines(known.join(shown, "doc_id"), F.map_from_entries("shown").alias("shown")).where(F.array_contains(F.map_keys("shown"), F.col("content")))
+    held = held.select("leaf", "content", F.element_at("shown", F.col("content")).alias("n"), F.split("line", " ").alias("tokens"))
+    contents = stored(held.dropDuplicates(["leaf", "content"]))
+    tokens = contents.select("leaf", "content", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
     by_token = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    by_place = by_token.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("fixed"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    fixed = by_place.where(2 * F.col("most") > F.col("all")).select("leaf", "place", F.col("fixed").alias("token"))
-    agree = tokens.join(fixed, ["leaf", "place", "token"], "left_semi").groupBy("leaf", "content").agg(F.count("*").alias("agreed"))
-    sizes = contents.select("leaf", "content", F.size(F.split("line", " ")).alias("size"))
-    members = agree.join(sizes, ["leaf", "content"]).where(F.col("agreed") >= similarity * F.col("size")).select("leaf", "content", F.lit(0).cast("long").alias("template"))
+    by_place = by_token.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    fixed = by_place.where(2 * F.col("most") > F.col("all")).select("leaf", "place", "token")
+    agreed = tokens.join(fixed, ["leaf", "place", "token"], "left_semi").groupBy("leaf", "content").agg(F.count("*").alias("agreed"), F.first("size").alias("size"))
+    members = stored(agreed.where(F.col("agreed") >= similarity * F.col("size")).select("leaf", "content", F.lit(0).cast("long").alias("template")))
 
     named = uses.join(members, ["leaf", "content"], "left").select("doc_id", "leaf", "content", F.coalesce("template", "content").alias("template"))
     in_docs = named.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
     recurring = in_docs.where(F.col("docs") >= min_docs).drop("docs")
     gone = named.join(recurring, ["leaf", "template"]).where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("content").alias("gone"))
+    unknown = rows.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<long>"))
+    return _kept(known.join(gone, "doc_id", "left").unionByName(unknown))
+
 
-    return _kept(rows.join(gone, "doc_id", "left"))
+def _lines(docs: DataFrame, *more: Column) -> DataFrame:
+    """The lines that can recur, with their leaf in the tree and a hash of their content."""
+    lines = docs.select("doc_id", *more, F.explode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line")).withColumn("line", F.trim("line"))
+    spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
+    leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
+    return lines.where(spaces >= LEADING_TOKENS - 1).withColumns({"leaf": leaf, "content": F.xxhash64("line")})
 
 
 def _content(line: Column) -> Column:
