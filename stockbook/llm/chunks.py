@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8 << 20
 NO_ID = -(1 << 63)
+SENT_BYTES = 7
 
 MESSAGE = "bucket int, chunk int, step int, keys binary, checks binary, firsts binary"
 REPLY = "chunk int, step int, bucket int, bits binary"
@@ -59,6 +60,18 @@ def by_range(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def _planes(keys: np.ndarray) -> bytes:
+    """The seven high bytes of rising keys, plane by plane: the first planes hardly change, so a shuffle packs them well."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    held = np.frombuffer(planes, np.uint8).reshape(SENT_BYTES, -1)
+    keys = np.zeros((held.shape[1], 8), dtype=np.uint8)
+    keys[:, :SENT_BYTES] = held.T
+    return keys.view(">u8").ravel().astype(np.uint64)
+
+
 def messages(chunk: int, step: int, keys: np.ndarray, buckets: int, checks: np.ndarray | None = None, firsts: np.ndarray | None = None) -> pa.Table:
     """A chunk's rising distinct keys, one row for each bucket that gets any."""
     held, begins = np.unique(by_range(keys, buckets), return_index=True)
@@ -73,7 +86,7 @@ def messages(chunk: int, step: int, keys: np.ndarray, buckets: int, checks: np.n
             "bucket": pa.array(held, pa.int32()),
             "chunk": pa.array(np.full(n, chunk), pa.int32()),
             "step": pa.array(np.full(n, step), pa.int32()),
-            "keys": pa.array(packed(keys), pa.binary()),
+            "keys": pa.array([_planes(keys[a:b]) for a, b in zip(begins, ends, strict=True)], pa.binary()),
             "checks": pa.array(packed(checks), pa.binary()),
             "firsts": pa.array(packed(firsts), pa.binary()),
         }
@@ -82,8 +95,9 @@ def messages(chunk: int, step: int, keys: np.ndarray, buckets: int, checks: np.n
 
 def _answer(table: pa.Table) -> pa.Table:
     sent = [table[c].to_pylist() for c in ("keys", "checks", "firsts")]
-    sizes = [len(k) // 8 for k in sent[0]]
-    keys, checks, firsts = (np.frombuffer(b"".join(x), dtype=t) for x, t in zip(sent, (np.uint64, np.uint32, np.int64), strict=True))
+    sizes = [len(k) // SENT_BYTES for k in sent[0]]
+    keys = np.concatenate([_from_planes(k) for k in sent[0]])
+    checks, firsts = (np.frombuffer(b"".join(x), dtype=t) for x, t in zip(sent[1:], (np.uint32, np.int64), strict=True))
     order = np.lexsort((checks, keys)) if len(checks) else np.argsort(keys, kind="stable")
     new = np.ones(len(keys), dtype=bool)
     new[1:] = np.diff(keys[order]) != 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 CHECK_BASE = 0x165667B19E3779F9
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
@@ -47,7 +47,7 @@ class Stretches:
     """Hashes of any stretches of one sequence of numbers."""
 
     def __init__(self, values: np.ndarray, base: int) -> None:
-        power, self.inverse = _powers(base, max(20, int(len(values)).bit_length()))
+        power, self.inverse = _powers(base, max(18, int(len(values)).bit_length()))
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * power[: len(values)], out=self.sums[1:])
 
@@ -128,8 +128,9 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 def gathered(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The values of many stretches, one after the other."""
     sizes = ends - begins
-    shift = np.repeat(begins - np.append(0, np.cumsum(sizes))[:-1], sizes)
-    return data[np.arange(len(shift)) + shift]
+    places = np.repeat(begins - np.append(0, np.cumsum(sizes))[:-1], sizes)
+    places += np.arange(len(places))
+    return data[places]
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -154,7 +155,7 @@ def whole_windows(offsets: np.ndarray, width: int) -> np.ndarray:
     fits = lasts > offsets[:-1]
     np.add.at(room, offsets[:-1][fits], 1)
     np.add.at(room, lasts[fits], -1)
-    return np.cumsum(room)[:n] > 0
+    return np.cumsum(room, dtype=np.int32)[:n] > 0
 
 
 def covered(hits: np.ndarray, width: int, length: int) -> np.ndarray:
@@ -162,4 +163,4 @@ def covered(hits: np.ndarray, width: int, length: int) -> np.ndarray:
     edges = np.zeros(length + 1, dtype=np.int32)
     edges[: len(hits)] += hits
     edges[width : width + len(hits)] -= hits[: length + 1 - width]
-    return np.cumsum(edges)[:length] > 0
+    return np.cumsum(edges, dtype=np.int32)[:length] > 0

@@ -21,22 +21,28 @@ from stockbook.llm.components import connected_components
 from stockbook.llm.hashing import WORD_BASE, Stretches, mix, whole_windows, word_hashes
 from stockbook.llm.shared import stored
 
-SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>"
+PARITY_WORDS = 8
+PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
+SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 CENTRES_GROW = 8
 
 
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each band, and the cells of its sketches.
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First size of each band, the cells of its sketches, and how many of them may be empty.
 
-    Similar sets lie in one band or in neighbouring ones.
+    Similar sets lie in one band or in neighbouring ones.  With d differences,
+    d + 1 + e cells have e + 1 equal ones, so one that holds something is
+    among them unless both sketches have more than e empty cells.
     """
     firsts = [1]
     while firsts[-1] <= largest or len(firsts) < 4:
         firsts.append(max(firsts[-1] + 1, -(-100 * firsts[-1] // percent)))
     firsts.append(max(firsts[-1] + 1, -(-100 * firsts[-1] // percent)))
     sizes = np.array(firsts, dtype=np.int64)
-    return sizes[:-1], 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    differences = 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
+    empty = np.where(differences > 0, 1 + differences // 50, 0)
+    return sizes[:-1], differences + 1 + empty, empty
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -64,14 +70,15 @@ def _cells(elements: np.ndarray, owners: np.ndarray, cells: np.ndarray, salt: np
 def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two similar sets share at least one, and the set each key belongs to.
 
-    An empty cell says too little to join on.  The set is dealt into cells
-    once more for it, so that sets which are equal there still share a key.
+    Empty cells say too little to join on.  A set with too many of them is
+    dealt into cells once more for each, so that sets which are equal there
+    still share a key.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     used = np.flatnonzero(sizes)
     if not len(used):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    firsts, band_cells = size_bands(percent, int(sizes.max()))
+    firsts, band_cells, may_be_empty = size_bands(percent, int(sizes.max()))
     elements, owners = np.concatenate([sets[i] for i in used]), np.repeat(np.arange(len(used)), sizes[used])
     begins = np.append(0, np.cumsum(sizes[used]))
     own_band = np.searchsorted(firsts, sizes[used], side="right") - 1
@@ -83,7 +90,9 @@ def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         place = mix((band[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(len(words)) - starts[owner]).astype(np.uint64))
         keys.append(mix(words + place)[filled])
         of.append(used[owner[filled]])
-        for slot in np.flatnonzero(~filled):
+        blank = np.flatnonzero(~filled)
+        crowded = np.bincount(owner[blank], minlength=len(used)) > may_be_empty[band]
+        for slot in blank[crowded[owner[blank]]]:
             i = owner[slot]
             again, _, _ = _cells(elements[begins[i] : begins[i + 1]], np.zeros(begins[i + 1] - begins[i], np.int64), cells[i : i + 1], SALTS[1])
             keys.append(mix(again + mix(place[slot] + np.arange(1, len(again) + 1, dtype=np.uint64))))
@@ -91,6 +100,16 @@ def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(keys), np.concatenate(of)
 
 
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set 512 parities of its hashes; as many bits of two sets differ as hashes do, at most."""
+    elements = np.concatenate([np.zeros(0, np.uint64), *sets])
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    spots = mix(elements ^ SALTS[1])
+    words = np.zeros(len(sets) * PARITY_WORDS, dtype=np.uint64)
+    np.bitwise_xor.at(words, owners * PARITY_WORDS + (spots >> np.uint64(61)).astype(np.int64), np.uint64(1) << (spots & np.uint64(63)))
+    return words.reshape(-1, PARITY_WORDS)
+
+
 def _sketched(docs: pa.Table, n: int, percent: int) -> tuple[pa.Table, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """The chunk in order, its sets, each document's first copy in the chunk, and the keys of the first copies."""
     docs = ch.in_order(docs)
@@ -119,6 +138,7 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
     kept = [s for s, k in zip(sets, sizes, strict=True) if k]
     shingles = np.concatenate(kept).view(np.int64) if kept else np.zeros(0, np.int64)
     ids = ch.column(docs, "doc_id").to_numpy()
+    parity = parity_bits(sets).view(np.int64)
     return pa.table(
         {
             "doc_id": pa.array(ids, pa.int64()),
@@ -127,6 +147,7 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
             "cells": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(held, pa.int64())),
             "shingles": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(shingles, pa.int64())),
         }
+        | {c: pa.array(parity[:, i]) for i, c in enumerate(PARITY)}
     )
 
 
@@ -164,13 +185,13 @@ def near_duplicates(
     replies = ch.answered(dealt.applyInArrow(lambda docs: _ask(docs, words, percent, chunks), ch.MESSAGE))
     sets = stored(dealt.cogroup(replies.groupBy("chunk")).applyInArrow(lambda docs, said: _candidates(docs, said, words, percent, chunks), SETS))
 
-    members = sets.select("doc_id", "n_shingles", F.explode("cells").alias("cell"))
+    members = sets.select("doc_id", "n_shingles", *PARITY, F.explode("cells").alias("cell"))
     links = None
     labels = sets.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     done, upto = 0, 1
     while True:
         known = members.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "cell", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+            "cell", "doc_id", "n_shingles", *PARITY, F.coalesce("component", "doc_id").alias("component")
         )
         split = known.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
         open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done)).select("cell")
@@ -179,8 +200,10 @@ def near_duplicates(
             break
         place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id"))
         centres = active.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-        centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
-        near = 100 * F.least("size_a", "n_shingles") >= percent * F.greatest("size_a", "n_shingles")
+        centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"), *(F.col(c).alias(f"{c}_a") for c in PARITY))
+        # Bits that differ are at most the n-grams that differ, and similar sets have few of those.
+        differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in PARITY)
+        near = (100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("n_shingles"))
         pairs = centres.join(active, "cell").where((F.col("component_a") != F.col("component")) & near)
         pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
