@@ -22,6 +22,9 @@ def global_position(df: DataFrame, order: list[str | Column], name: str = "posit
     Work is spread over ``partitions`` range partitions (default: the
     session's shuffle partitions); only the per-partition counts, one row
     per partition, are combined in a single window.
+
+    The ranged rows are persisted: counts and rows must come from one and the
+    same partitioning, as Spark samples new range bounds for every plan.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -30,6 +33,7 @@ def global_position(df: DataFrame, order: list[str | Column], name: str = "posit
         .sortWithinPartitions(*order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__pid", F.shiftright(F.col("__mid"), _ROW_BITS))
+        .persist()
     )
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

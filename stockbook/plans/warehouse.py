@@ -126,13 +126,22 @@ class Warehouse:
         ok = self.gate.where("passed").select("drop_date")
         return raw.join(F.broadcast(ok), "drop_date", "left_semi")
 
+    def _with_stopped(self, load: facts.LoadResult, raw: DataFrame, id_column: str) -> facts.LoadResult:
+        """Add the rows of drops that the gate stopped to a load's rejects, so that no raw row is lost."""
+        stopped = self.gate.where("not passed").select("drop_date")
+        rows = raw.join(F.broadcast(stopped), "drop_date", "left_semi")
+        return facts.LoadResult(
+            load.loaded, load.rejects.unionByName(rows.select("drop_date", "line_no", id_column, F.lit("drop_stopped").alias("reason")))
+        )
+
     # -- facts ----------------------------------------------------------------
     @cached_property
     def sales_load(self) -> facts.LoadResult:
-        return facts.load_sales(
+        load = facts.load_sales(
             self._passing(self.sales_raw), self.products, self.stores, self.history.versions,
             calendar=self.calendar, keep=self._large,
         )
+        return self._with_stopped(load, self.sales_raw, "transaction_id")
 
     @property
     def fact_sales(self) -> DataFrame:
@@ -140,9 +149,10 @@ class Warehouse:
 
     @cached_property
     def movement_load(self) -> facts.LoadResult:
-        return facts.load_movements(
+        load = facts.load_movements(
             self._passing(self.moves_raw), self.products, self.stores, calendar=self.calendar, keep=self._large
         )
+        return self._with_stopped(load, self.moves_raw, "movement_id")
 
     @property
     def ledger(self) -> DataFrame:
