@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 NO_ID = -(1 << 63)
 SENT_BYTES = 7
 
@@ -75,7 +75,7 @@ def _from_planes(planes: bytes) -> np.ndarray:
 def messages(chunk: int, step: int, keys: np.ndarray, buckets: int, checks: np.ndarray | None = None, firsts: np.ndarray | None = None) -> pa.Table:
     """A chunk's rising distinct keys, one row for each bucket that gets any."""
     held, begins = np.unique(by_range(keys, buckets), return_index=True)
-    ends = np.append(begins[1:], len(keys))
+    ends = np.append(begins, len(keys))[1:]
 
     def packed(values: np.ndarray | None) -> list[bytes]:
         return [b"" if values is None else values[a:b].tobytes() for a, b in zip(begins, ends, strict=True)]

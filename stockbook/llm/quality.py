@@ -76,7 +76,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", name: str = "statis
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, int(batch.num_rows * (4 << 20) / max(1, batch[text_col].nbytes)))
+            rows = max(1, int(batch.num_rows * (1 << 20) / max(1, batch[text_col].nbytes)))
             for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
                 values = _measured(column(pa.table([part[text_col]], [text_col]), text_col))
                 ends = pa.array(np.arange(len(values) + 1) * len(STATISTICS), pa.int32())

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from stockbook.llm import chunks as ch
 from stockbook.llm.hashing import BYTE_BASE, Stretches, covered, flat, gathered, slabs, sliding_min, whole_windows
 
-CHUNK_BYTES = 4 << 20
 BUCKETS_PER_CHUNK = 8
 SLICE = 1 << 16
 SEGMENTS = "bucket int, chunk int, text binary, lengths binary, ids binary"
@@ -102,7 +101,7 @@ def _send_segments(docs: pa.Table, replies: pa.Table, width: int, chunks: int) -
     held, cuts = np.unique(ch.by_range(runs.grams[picked], chunks * BUCKETS_PER_CHUNK), return_index=True)
     ids = ch.column(docs, "doc_id").to_numpy()[np.searchsorted(runs.offsets, runs.begins[picked], side="right") - 1]
     rows: dict[str, list] = {"text": [], "lengths": [], "ids": []}
-    for a, b in zip(cuts, np.append(cuts[1:], len(picked)), strict=True):
+    for a, b in zip(cuts, np.append(cuts, len(picked))[1:], strict=True):
         begins, ends = runs.begins[picked[a:b]], runs.ends[picked[a:b]] + width - 1
         rows["text"].append(gathered(runs.data, begins, ends).tobytes())
         rows["lengths"].append((ends - begins).astype(np.int32).tobytes())
@@ -191,7 +190,7 @@ def _clean(docs: pa.Table, replies: pa.Table, width: int, chunks: int) -> pa.Tab
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = ch.CHUNK_BYTES
 ) -> DataFrame:
     """Remove every byte covered by a string of `width` bytes that also starts earlier in the corpus.
 

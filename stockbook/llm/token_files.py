@@ -52,7 +52,7 @@ def _send_words(docs: pa.Table, buckets: int) -> pa.Table:
     found, keys, first, _, counts = _distinct_words(ch.in_order(docs))
     held, cuts = np.unique(ch.by_range(keys, buckets), return_index=True)
     rows: dict[str, list] = {"text": [], "lengths": [], "counts": []}
-    for a, b in zip(cuts, np.append(cuts[1:], len(keys)), strict=True):
+    for a, b in zip(cuts, np.append(cuts, len(keys))[1:], strict=True):
         begins, ends = found.starts[first[a:b]], found.ends[first[a:b]]
         rows["text"].append(gathered(found.data, begins, ends).tobytes())
         rows["lengths"].append((ends - begins).astype(np.int32).tobytes())
