@@ -41,7 +41,11 @@ def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.n
     firsts.append(max(firsts[-1] + 1, -(-100 * firsts[-1] // percent)))
     sizes = np.array(firsts, dtype=np.int64)
     differences = 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
-    empty = np.where(differences > 0, 1 + differences // 50, 0)
+    smallest, empty = np.append(1, sizes[:-2]), np.zeros(len(differences), dtype=np.int64)
+    for _ in range(3):  # room for twice the usual deviation from the mean of the band's smallest sets
+        cells = differences + 1 + empty
+        mean = cells * np.exp(-smallest / cells)
+        empty = np.where(differences > 0, np.ceil(mean + 2 * np.sqrt(mean)), 0).astype(np.int64)
     return sizes[:-1], differences + 1 + empty, empty
 
 
