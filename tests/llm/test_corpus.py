@@ -19,8 +19,8 @@ from stockbook.llm.rans import STEPS_PER_CHECKPOINT, Frequencies, decode, encode
 from stockbook.llm.repeated_bytes import remove_repeated_bytes
 from stockbook.llm.repeated_passages import remove_repeated_passages
 from stockbook.llm.secrets import find_secrets, pass_marks
-from stockbook.llm.token_files import read_tokens, write_tokens
 from stockbook.llm.shared import new_folder
+from stockbook.llm.token_files import read_tokens, write_tokens
 
 SCHEMA = "doc_id long, text string, source string, chunk string, bucket string, component string, mix string"
 
@@ -173,9 +173,10 @@ def test_rules_tell_noise_from_prose_on_unseen_rows(spark, texts):
 
 def test_secrets_by_pattern_and_by_randomness(spark):
     # Credentials made up for this test.
-    key = lambda i: "".join(np.random.default_rng(i).choice(list("ABCDEFGHJKabcdefghjk0123456789"), 40))
+    letters = list("ABCDEFGHJKabcdefghjk0123456789")
+    keys = ["".join(np.random.default_rng(i).choice(letters, 40)) for i in range(80)]
     prose = "ordinary writing continues here with ordinary words that continue " * 3
-    rows = [(i, f"{prose} {key(i)} {prose}") for i in range(80)] + [(100, 'é api_key = "abcdef12" AKIA' + "A1" * 8), (101, "token:token:abcdefgh"), (102, None)]
+    rows = [(i, f"{prose} {keys[i]} {prose}") for i in range(80)] + [(100, 'é api_key = "abcdef12" AKIA' + "A1" * 8), (101, "token:token:abcdefgh"), (102, None)]
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[100] == [(2, 0, 21), (23, 1, 43)] and got[101] == got[102] == []
     assert sum(got[i] == [(len(prose) + 1, 3, len(prose) + 41)] for i in range(80)) > 70
