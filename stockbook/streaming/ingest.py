@@ -8,8 +8,8 @@ uncommitted batch after a restart with the same files, so a replay
 rewrites the same rows and nothing is lost or doubled, whatever the batch
 boundaries.  Progress lives in the checkpoint folder.
 
-Drops must arrive in drop order (a later drop's batch never runs before an
-earlier one); within a batch any number of drops is handled by the same
+Drops, and the files of one drop, must arrive in order (a later one's batch
+never runs before an earlier one's); within a batch any number of drops is handled by the same
 set-based load the one-pass build uses.
 """
 
@@ -55,6 +55,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: str, load: Callable[[DataFrame, DataFrame | None], facts.LoadResult]) -> None:
+    """Load a batch's rows, but for ids already in the fact or rejected from the same drop by an earlier batch.
+
+    Only the first copy of an id in a drop can load, so a copy that follows a
+    rejected one in a later batch is a duplicate, as it is when both arrive together.
+    """
+    spark = batch.sparkSession
+    loaded = read_batches(spark, paths.output, exclude_batch=batch_id)
+    rejected = read_batches(spark, paths.rejects, exclude_batch=batch_id)
+    again = None
+    if rejected is not None:
+        seen = rejected.select(F.col("drop_date").alias("_drop"), F.col(id_column).alias("_id")).distinct()
+        same = F.col("drop_date").eqNullSafe(F.col("_drop")) & F.col(id_column).eqNullSafe(F.col("_id"))
+        again = batch.join(seen, same, "left_semi").select("drop_date", "line_no", id_column, F.lit("duplicate").alias("reason"))
+        batch = batch.join(seen, same, "left_anti")
+    result = load(batch, None if loaded is None else loaded.select(id_column))
+    _write_batch(result.loaded, paths.output, batch_id)
+    _write_batch(result.rejects if again is None else result.rejects.unionByName(again), paths.rejects, batch_id)
+
+
 def _stream(spark: SparkSession, paths: IngestPaths, schema: T.StructType, fmt: str, handler: Callable[[DataFrame, int], None], options: dict | None):
     reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if fmt == "csv":
@@ -89,11 +109,11 @@ def ingest_sales(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, paths.output, exclude_batch=batch_id)
-        ids = earlier.select("transaction_id") if earlier is not None else None
-        result = facts.load_sales(batch, products, stores, versions, loaded_ids=ids)
-        _write_batch(result.loaded.select(*facts.SALE_COLUMNS), paths.output, batch_id)
-        _write_batch(result.rejects, paths.rejects, batch_id)
+        def load(rows: DataFrame, ids: DataFrame | None) -> facts.LoadResult:
+            result = facts.load_sales(rows, products, stores, versions, loaded_ids=ids)
+            return facts.LoadResult(result.loaded.select(*facts.SALE_COLUMNS), result.rejects)
+
+        _load_once(batch, batch_id, paths, "transaction_id", load)
 
     return _stream(spark, paths, SALE_EXTRACT, fmt, handle, options)
 
@@ -110,11 +130,7 @@ def ingest_movements(
     break ledger rules go to the rejects with a reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, paths.output, exclude_batch=batch_id)
-        ids = earlier.select("movement_id") if earlier is not None else None
-        result = facts.load_movements(batch, products, stores, loaded_ids=ids)
-        _write_batch(result.loaded, paths.output, batch_id)
-        _write_batch(result.rejects, paths.rejects, batch_id)
+        _load_once(batch, batch_id, paths, "movement_id", lambda rows, ids: facts.load_movements(rows, products, stores, loaded_ids=ids))
 
     return _stream(spark, paths, STOCK_MOVES, fmt, handle, options)
 
