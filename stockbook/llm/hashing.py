@@ -125,6 +125,22 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return found.hashes, found.offsets
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rising distinct hashes, a place of each, which of them each place holds, and their counts.
+
+    Equal hashes stand for equal content, so any place will do; that allows a
+    much faster sort than one that keeps the order of equal values.
+    """
+    order = np.argsort(hashes)
+    held = hashes[order]
+    new = np.ones(len(held), dtype=bool)
+    new[1:] = held[1:] != held[:-1]
+    begins = np.flatnonzero(new)
+    of = np.empty(len(held), dtype=np.int64)
+    of[order] = np.cumsum(new) - 1
+    return held[begins], order[begins], of, np.diff(np.append(begins, len(held)))
+
+
 def gathered(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The values of many stretches, one after the other."""
     sizes = ends - begins

@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockbook.llm import chunks as ch
-from stockbook.llm.hashing import BYTE_BASE, Stretches, gathered, words_of
+from stockbook.llm.hashing import BYTE_BASE, Stretches, distinct, gathered, words_of
 from stockbook.llm.rans import Block, Frequencies, decode, encode
 from stockbook.llm.shared import stored
+from stockbook.operators.joins import join_dimension
 
 WORDS = "bucket int, chunk int, text binary, lengths binary, counts binary"
 CODED = "chunk int, bucket int, lengths binary, ids binary"
 BLOCKS = "block int, n_tokens long, lanes int, doc_ids binary, lengths binary, words binary, positions binary, states binary, checksum long"
-TOKENS = "block int, place int, doc_id long, before long, ids binary"
+TOKENS = "doc_id long, start long, ids binary"
 COUNTS_ROW = -1
 PARTS = ("doc_ids", "lengths", "words", "positions", "states")
 
@@ -43,8 +44,7 @@ def _tokenizer(path: str):
 
 def _distinct_words(docs: pa.Table):
     found = words_of(ch.column(docs, "text"))
-    keys, first, of, counts = np.unique(found.hashes, return_index=True, return_inverse=True, return_counts=True)
-    return found, keys, first, of, counts
+    return found, *distinct(found.hashes)
 
 
 def _send_words(docs: pa.Table, buckets: int) -> pa.Table:
@@ -68,7 +68,7 @@ def _encode_words(table: pa.Table, tokenizer_path: str) -> pa.Table:
     text, lengths, counts = b"".join(sent[0]), *(np.frombuffer(b"".join(x), dtype=t) for x, t in zip(sent[1:], (np.int32, np.int64), strict=True))
     ends = np.cumsum(lengths, dtype=np.int64)
     hashes = Stretches(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), BYTE_BASE)(ends - lengths, ends)
-    _, first, of = np.unique(hashes, return_index=True, return_inverse=True)
+    _, first, of, _ = distinct(hashes)
     words = [text[ends[i] - lengths[i] : ends[i]].decode() for i in first.tolist()]
     coded = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
     sizes = np.array([len(x) for x in coded], dtype=np.int32)
@@ -131,13 +131,10 @@ def _unpack_block(row: dict, table: Frequencies) -> pa.Table:
     ids = decode(Block(row["n_tokens"], row["lanes"], words, positions, states), table).astype("<u4").tobytes()
     ends = np.cumsum(np.frombuffer(row["lengths"], dtype=np.int64))
     begins = np.append(0, ends)[:-1]
-    n = len(ends)
     return pa.table(
         {
-            "block": pa.array(np.full(n, row["block"]), pa.int32()),
-            "place": pa.array(np.arange(n), pa.int32()),
             "doc_id": pa.array(np.frombuffer(row["doc_ids"], dtype=np.int64)),
-            "before": pa.array(begins, pa.int64()),
+            "start": pa.array(begins + row["base"], pa.int64()),
             "ids": pa.array([ids[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], pa.binary()),
         }
     )
@@ -200,7 +197,8 @@ def _frequencies(spark: SparkSession, folder: str) -> Frequencies:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, start (ids of all documents before it) and ids (little-endian unsigned 32-bit).
 
-    Only the block totals, one row per block, are summed in order.
+    Only the block totals, one row per block, are summed in order.  They join
+    the coded blocks, so decoded ids are never shuffled.
     """
     table = spark.sparkContext.broadcast(_frequencies(spark, folder))
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
@@ -211,6 +209,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 yield from _unpack_block(row, table.value).to_batches()
 
-    tokens = blocks.mapInArrow(unpack, TOKENS).join(totals.select("block", "base"), "block")
+    placed = join_dimension(blocks, totals.select("block", "base"), "block", "inner")
     doc_id = F.when(F.col("doc_id") != ch.NO_ID, F.col("doc_id")).alias("doc_id")
-    return tokens.select(doc_id, (F.col("base") + F.col("before")).alias("start"), "ids")
+    return placed.mapInArrow(unpack, TOKENS).select(doc_id, "start", "ids")
