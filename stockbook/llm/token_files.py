@@ -42,6 +42,17 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers byte plane by byte plane: the high planes are nearly empty, so files and shuffles pack them well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    held = [np.frombuffer(p, np.uint8).reshape(size, -1).T for p in parts]
+    return np.concatenate([np.zeros((0, size), np.uint8), *held]).view(kind).ravel()
+
+
 def _distinct_words(docs: pa.Table):
     found = words_of(ch.column(docs, "text"))
     return found, *distinct(found.hashes)
@@ -55,8 +66,8 @@ def _send_words(docs: pa.Table, buckets: int) -> pa.Table:
     for a, b in zip(cuts, np.append(cuts, len(keys))[1:], strict=True):
         begins, ends = found.starts[first[a:b]], found.ends[first[a:b]]
         rows["text"].append(gathered(found.data, begins, ends).tobytes())
-        rows["lengths"].append((ends - begins).astype(np.int32).tobytes())
-        rows["counts"].append(counts[a:b].astype(np.int64).tobytes())
+        rows["lengths"].append(_planes((ends - begins).astype(np.int32)))
+        rows["counts"].append(_planes(counts[a:b].astype(np.int64)))
     chunk = np.full(len(held), docs["chunk"][0].as_py())
     return pa.table({"bucket": pa.array(held, pa.int32()), "chunk": pa.array(chunk, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
@@ -65,7 +76,7 @@ def _encode_words(table: pa.Table, tokenizer_path: str) -> pa.Table:
     """Encode each distinct word once; a row for each chunk, and one with the bucket's token counts."""
     tokenizer = _tokenizer(tokenizer_path)
     sent = [table[c].to_pylist() for c in ("text", "lengths", "counts")]
-    text, lengths, counts = b"".join(sent[0]), *(np.frombuffer(b"".join(x), dtype=t) for x, t in zip(sent[1:], (np.int32, np.int64), strict=True))
+    text, lengths, counts = b"".join(sent[0]), _from_planes(sent[1], np.int32), _from_planes(sent[2], np.int64)
     ends = np.cumsum(lengths, dtype=np.int64)
     hashes = Stretches(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), BYTE_BASE)(ends - lengths, ends)
     _, first, of, _ = distinct(hashes)
@@ -80,7 +91,7 @@ def _encode_words(table: pa.Table, tokenizer_path: str) -> pa.Table:
     rows = [(COUNTS_ROW, totals[used].tobytes(), used.astype(np.uint32).tobytes())]
     cuts = np.append(0, np.cumsum([len(x) // 4 for x in sent[1]]))
     for chunk, a, b in zip(table["chunk"].to_pylist(), cuts[:-1], cuts[1:], strict=True):
-        rows.append((chunk, sizes[of[a:b]].tobytes(), gathered(ids, (closes - sizes)[of[a:b]], closes[of[a:b]]).tobytes()))
+        rows.append((chunk, _planes(sizes[of[a:b]]), _planes(gathered(ids, (closes - sizes)[of[a:b]], closes[of[a:b]]))))
     return pa.table(
         {
             "chunk": pa.array([r[0] for r in rows], pa.int32()),
@@ -96,8 +107,8 @@ def _pack_block(docs: pa.Table, coded: pa.Table, table: Frequencies, end_id: int
     block, docs = docs["chunk"][0].as_py(), ch.in_order(docs)
     found, _, _, of, _ = _distinct_words(docs)
     said = sorted(zip(*(coded[c].to_pylist() for c in ("bucket", "lengths", "ids")), strict=True))
-    sizes = np.frombuffer(b"".join(x[1] for x in said), dtype=np.int32).astype(np.int64)
-    ids = np.append(np.frombuffer(b"".join(x[2] for x in said), dtype=np.uint32), np.uint32(end_id))
+    sizes = _from_planes([x[1] for x in said], np.int32).astype(np.int64)
+    ids = np.append(_from_planes([x[2] for x in said], np.uint32), np.uint32(end_id))
     ends = np.cumsum(sizes)
     stops = found.offsets[1:]
     begins = np.insert((ends - sizes)[of], stops, len(ids) - 1)
