@@ -8,6 +8,7 @@ no group ever gathers all of its values in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -308,3 +309,25 @@ def append_alerts(log: DataFrame | None, new: DataFrame) -> DataFrame:
     if log is None:
         return new
     return new.join(log.select(*ALERT_KEY), ALERT_KEY, "left_anti")
+
+
+def run_log_rows(gate: DataFrame, step: str, counts: DataFrame, started: dt.datetime, finished: dt.datetime) -> DataFrame:
+    """Log rows of one load step, one per drop of the gate.
+
+    ``counts`` holds rows_in, rows_out and rows_changed per drop.  The gate
+    itself fails where it did not pass; the drop's other steps are then
+    skipped, as is a step without rows to read.
+    """
+    begin, end = (F.lit(t).cast("timestamp_ntz") for t in (started, finished))
+    if step == "gate":
+        status = F.when(F.col("passed"), "SUCCESS").otherwise("FAILED")
+    else:
+        status = F.when(F.col("passed") & F.col("rows_in").isNotNull(), "SUCCESS").otherwise("SKIPPED")
+    ran = F.col("status") != "SKIPPED"
+    seconds = F.lit((finished - started).total_seconds()).cast("decimal(10,2)")
+    rows = [F.when(ran, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in ("rows_in", "rows_out", "rows_changed")]
+    return gate.select("drop_date", "passed").join(counts, "drop_date", "left").withColumn("status", status).select(
+        "drop_date", F.lit(step).alias("step"), "status", *rows, begin.alias("started_at"), F.when(ran, end).otherwise(begin).alias("finished_at"),
+        F.when(ran, seconds).otherwise(0).cast("decimal(10,2)").alias("duration_seconds"),
+        F.when(F.col("status") == "FAILED", "an extract of this drop is empty").alias("error_message"),
+    )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stockbook.functions import normalise_sku as normalise_sku_col
 from stockbook.functions import parse_mixed_dates as parse_mixed_dates_col
-from stockbook.operators import cleaning, inventory, keys, quality, reports, scd2
+from stockbook.operators import analysis, cleaning, inventory, keys, quality, reports, scd2
+from stockbook.operators.quality import run_log_rows
 from stockbook.plans.warehouse import Warehouse
 from stockbook.sources.extracts import BATCH_COLUMN, read_extract
 from stockbook.sources.staging import stage_extract
@@ -383,31 +384,63 @@ def nightly_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per drop and step of the nightly load: rows in, out and changed,
-    and the step's status.  Durations are recorded by the nightly job as it
-    runs; a one-pass build over all drops has none per drop."""
+    """Per drop and step of the load: its status, rows in, out and changed,
+    and when it ran.  All drops are loaded in one run, so the times of a step
+    are those of that run; a skipped step ends as it starts."""
     w = _wh(spark, data_dir)
-    daily = nightly_load_counts(spark, data_dir)
-    merges = w.history.counts.select(
-        F.col("snapshot_date").alias("drop_date"), F.col("audit_logged").alias("changed"),
-        (F.col("inserted_new") + F.col("closed") + F.col("updated_t1") + F.col("discontinued") + F.col("unchanged")).alias("keys"),
-    )
-    gate = w.gate.select("drop_date", "passed", (F.col("sales_rows") + F.col("movement_rows")).alias("rows_in"))
 
-    def step(df: DataFrame, task: str, rows_in, rows_out, changed, status) -> DataFrame:
-        return df.select(
-            F.col("drop_date").alias("run_date"), F.lit(task).alias("task_id"), F.lit(status).alias("status") if isinstance(status, str) else status.alias("status"),
-            rows_in.cast("long").alias("rows_in"), rows_out.cast("long").alias("rows_out"), changed.cast("long").alias("rows_changed"),
-            F.lit(None).cast("double").alias("duration_seconds"),
-        )
+    def per_drop(df: DataFrame, name: str, day: str = "drop_date") -> DataFrame:
+        return df.groupBy(F.col(day).alias("drop_date")).agg(F.count(F.lit(1)).alias(name))
 
-    ok = F.when(F.col("passed"), F.lit("success")).otherwise(F.lit("failed"))
-    return (
-        step(gate, "dq_row_count_gate", F.col("rows_in"), F.col("rows_in"), F.lit(0), ok)
-        .unionByName(step(merges, "merge_dim_product_cost", F.col("keys"), F.col("keys"), F.col("changed"), "success"))
-        .unionByName(step(daily, "load_fact_sales", F.col("sales_read"), F.col("sales_inserted"), F.col("sales_rejected"), "success"))
-        .unionByName(step(daily, "load_fact_inventory_movements", F.col("movements_read"), F.col("movements_inserted"), F.col("movements_rejected"), "success"))
-    )
+    def gate_step() -> DataFrame:
+        rows = F.col("sales_rows") + F.col("movement_rows") + F.col("cost_rows")
+        return w.gate.select("drop_date", rows.alias("rows_in"), F.when(F.col("passed"), rows).otherwise(0).alias("rows_out"), F.lit(0).alias("rows_changed"))
+
+    def cost_step() -> DataFrame:
+        logged = w.history.counts.select(F.col("snapshot_date").alias("drop_date"), F.col("audit_logged").alias("rows_changed"))
+        raw, clean = per_drop(w.cost_raw, "rows_in", "snapshot_date"), per_drop(w.clean_costs, "rows_out", "snapshot_date")
+        return raw.join(clean, "drop_date", "left").join(logged, "drop_date", "left")
+
+    def load_step(raw: DataFrame, clean: DataFrame, fact: DataFrame) -> DataFrame:
+        return per_drop(raw, "rows_in").join(per_drop(clean, "rows_out"), "drop_date", "left").join(per_drop(fact, "rows_changed"), "drop_date", "left")
+
+    steps = {
+        "gate": gate_step,
+        "cost_merge": cost_step,
+        "sales_load": lambda: load_step(w.sales_raw, w.clean_sales, w.fact_sales),
+        "movement_load": lambda: load_step(w.moves_raw, w.clean_moves, w.ledger),
+    }
+    log = None
+    for name, step in steps.items():
+        started = dt.datetime.now()
+        counts = step().persist()
+        counts.count()
+        rows = run_log_rows(w.gate, name, counts, started, dt.datetime.now())
+        log = rows if log is None else log.unionByName(rows)
+    return log
+
+
+# -- analyses over the loaded tables ----------------------------------------------------------
+
+
+def out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analysis.stockout_periods(w.ledger, w.bounds[1])
+
+
+def sales_against_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analysis.sales_stock_differences(w.fact_sales, w.ledger)
+
+
+def margin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analysis.margin_bridge(w.fact_sales, w.products)
+
+
+def margin_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analysis.margin_with_estimated_costs(w.margin_mart, w.fact_sales, w.products, w.cost_dimension)
 
 
 # -- the same answers in plain SQL (DuckDB dialect), over views named like the tables ---------
