@@ -31,6 +31,7 @@ CODED = "chunk int, bucket int, lengths binary, ids binary"
 BLOCKS = "block int, n_tokens long, lanes int, doc_ids binary, lengths binary, words binary, positions binary, states binary, checksum long"
 TOKENS = "doc_id long, start long, ids binary"
 COUNTS_ROW = -1
+SEPARATOR, WORDS_AT_ONCE = "\x01", 128
 PARTS = ("doc_ids", "lengths", "words", "positions", "states")
 
 
@@ -72,6 +73,29 @@ def _send_words(docs: pa.Table, buckets: int) -> pa.Table:
     return pa.table({"bucket": pa.array(held, pa.int32()), "chunk": pa.array(chunk, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
 
+def word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words one after the other, and how many each word has.
+
+    Words are encoded many at a time with a separator between them, as each
+    call costs more than a word.  Where the separator's id turns up in a word
+    too, that group is encoded word by word.
+    """
+    mark = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+    groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
+    for group, coded in zip(groups, tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(g) for g in groups], add_special_tokens=False), strict=True):
+        held = np.array(coded.ids, dtype=np.uint32)
+        is_mark = np.isin(held, mark)
+        if len(mark) == 1 and is_mark.sum() == len(group) - 1:
+            ids.append(held[~is_mark])
+            sizes.append((np.diff(np.flatnonzero(is_mark), prepend=-1, append=len(held)) - 1).astype(np.int32))
+        else:
+            single = [x.ids for x in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            ids.append(np.array([i for x in single for i in x], dtype=np.uint32))
+            sizes.append(np.array([len(x) for x in single], dtype=np.int32))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 def _encode_words(table: pa.Table, tokenizer_path: str) -> pa.Table:
     """Encode each distinct word once; a row for each chunk, and one with the bucket's token counts."""
     tokenizer = _tokenizer(tokenizer_path)
@@ -81,9 +105,7 @@ def _encode_words(table: pa.Table, tokenizer_path: str) -> pa.Table:
     hashes = Stretches(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), BYTE_BASE)(ends - lengths, ends)
     _, first, of, _ = distinct(hashes)
     words = [text[ends[i] - lengths[i] : ends[i]].decode() for i in first.tolist()]
-    coded = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    sizes = np.array([len(x) for x in coded], dtype=np.int32)
-    ids = np.array([i for x in coded for i in x], dtype=np.uint32)
+    ids, sizes = word_ids(tokenizer, words)
     closes = np.cumsum(sizes, dtype=np.int64)
     uses = np.bincount(of, weights=counts, minlength=len(first)).astype(np.int64)
     totals = np.bincount(ids, weights=np.repeat(uses, sizes), minlength=1).astype(np.int64)

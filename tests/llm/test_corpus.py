@@ -20,7 +20,7 @@ from stockbook.llm.repeated_bytes import remove_repeated_bytes
 from stockbook.llm.repeated_passages import remove_repeated_passages
 from stockbook.llm.secrets import find_secrets, pass_marks
 from stockbook.llm.shared import new_folder
-from stockbook.llm.token_files import read_tokens, write_tokens
+from stockbook.llm.token_files import read_tokens, word_ids, write_tokens
 
 SCHEMA = "doc_id long, text string, source string, chunk string, bucket string, component string, mix string"
 
@@ -114,6 +114,18 @@ def test_coded_ids_come_back_from_any_checkpoint():
             assert (decode(block, table, first, first + 1) == ids[at : at + STEPS_PER_CHECKPOINT * block.lanes]).all()
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = [f"word{i}" for i in range(300)] + ["é\u0301", "\u0301a", "don't", "\u00a0", "<|endoftext|>", "漢字", "x" * 5000]
+    for words in ([], ["one"], plain, [*plain, "\x01", "a\x01b", "\x01\x01"]):
+        ids, sizes = word_ids(tokenizer, words)
+        want = [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+        assert sizes.tolist() == [len(x) for x in want]
+        assert ids.tolist() == [i for x in want for i in x]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts):
     from tokenizers import Tokenizer
 
