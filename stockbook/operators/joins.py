@@ -11,8 +11,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit+1)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows (counted where they lie; none are moved)."""
+    return df.count() <= limit
 
 
 def join_dimension(
