@@ -1,9 +1,11 @@
 """Drop lines whose template recurs across documents, such as notices, menus and log lines.
 
 A tree of fixed depth sorts the lines: by number of tokens, then by their
-first tokens.  Digits never tell lines apart.  Within a leaf, positions at
-which most lines agree are fixed and the others are variable fields; lines
-that agree with the fixed ones share the leaf's template.
+first tokens.  Digits never tell lines apart.  A leaf holds any number of
+templates.  A line is tried with each single token as a variable field, and
+with its rarest tokens as fields together; lines that are equal in all other
+positions share that template.  Edited copies, which differ here and there,
+share the tokens that most lines of their leaf, or of a part of it, have.
 """
 
 from __future__ import annotations
@@ -14,18 +16,22 @@ from pyspark.sql import functions as F
 from stockbook.llm.shared import stored
 
 LEADING_TOKENS = 3
+#: Parts of a leaf that each line is in, by the least hash of its tokens, so similar lines mostly meet.
+PARTS = 3
 
 
 def drop_recurring_lines(
     docs: DataFrame, min_docs: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Drop every line whose template occurs in `min_docs` documents or more, except in the first of them.
+    """Drop every line that has a template of `min_docs` documents or more, except in the first of them.
 
-    Lines end at a line feed and are split at spaces.  A line belongs to its
-    leaf's template if it has the fixed token at the share `similarity` of
-    all positions, and to a template of its own (with digits as fields)
-    otherwise.  Returns one row per input row: doc_id, n_lines, n_dropped,
-    kept_text and dropped (line numbers from 0).
+    Lines end at a line feed and are split at spaces.  The lines of a template
+    have the same tokens at the share `similarity` of all positions; from
+    three tokens on, one position may differ in any case.  The first tokens
+    (three, or two of three) are never fields.  Several fields are found
+    together if their words are rarer in the leaf than the fixed ones.
+    Returns one row per input row: doc_id, n_lines, n_dropped, kept_text and
+    dropped (line numbers from 0).
 
     Lines of fewer than three tokens always stay.  Null texts have no lines.
     Rows that share an id count as one document; rows without an id keep all
@@ -38,34 +44,72 @@ def drop_recurring_lines(
     # A leaf of one document cannot recur.
     spread = uses.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("content").alias("a"), F.max("content").alias("b"))
     uses = stored(uses.join(spread.where("low < high").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "leaf"))
+    contents = stored(uses.groupBy("content", "varied").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
 
-    # Where a leaf has several contents, one document of each shows its tokens.
-    contents = uses.where("varied").groupBy("leaf", "content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    shown = contents.groupBy("doc_id").agg(F.collect_list(F.struct("content", "n")).alias("shown"))
-    held = _lines(known.join(shown, "doc_id"), F.map_from_entries("shown").alias("shown")).where(F.array_contains(F.map_keys("shown"), F.col("content")))
-    held = held.select("leaf", "content", F.element_at("shown", F.col("content")).alias("n"), F.split("line", " ").alias("tokens"))
-    contents = stored(held.dropDuplicates(["leaf", "content"]))
-    tokens = contents.select("leaf", "content", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    by_token = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    by_place = by_token.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    fixed = by_place.where(2 * F.col("most") > F.col("all")).select("leaf", "place", "token")
-    agreed = tokens.join(fixed, ["leaf", "place", "token"], "left_semi").groupBy("leaf", "content").agg(F.count("*").alias("agreed"), F.first("size").alias("size"))
-    members = stored(agreed.where(F.col("agreed") >= similarity * F.col("size")).select("leaf", "content", F.lit(0).cast("long").alias("template")))
-
-    named = uses.join(members, ["leaf", "content"], "left").select("doc_id", "leaf", "content", F.coalesce("template", "content").alias("template"))
-    in_docs = named.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-    recurring = in_docs.where(F.col("docs") >= min_docs).drop("docs")
-    gone = named.join(recurring, ["leaf", "template"]).where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("content").alias("gone"))
+    same = contents.where(F.col("n") >= min_docs).select("content", F.col("doc_id").alias("first"))
+    alike = _first_with_fields(_templates(known, contents.where("varied"), similarity), uses, min_docs)
+    first = same.union(alike).groupBy("content").agg(F.min("first").alias("first"))
+    gone = uses.join(first, "content").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("content").alias("gone"))
     unknown = rows.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<long>"))
     return _kept(known.join(gone, "doc_id", "left").unionByName(unknown))
 
 
+def _templates(docs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Every content with the templates it may have: hashes of its leaf and its fixed tokens."""
+    # One document of each content shows its tokens.
+    shown = contents.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("content", "n"))).alias("shown"))
+    held = _lines(docs.join(shown, "doc_id"), F.col("shown")).withColumn("n", F.element_at("shown", F.col("content"))).where("n is not null")
+    tokens = F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
+    held = held.select("doc_id", "leaf", "content", "n", "leading", tokens.alias("tokens")).dropDuplicates(["content"])
+    size = F.size("tokens")
+    fields = F.greatest(F.lit(1), F.floor(F.round(size * (1 - similarity), 6))).cast("int")
+    whole = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    free = F.slice("tokens", F.col("leading") + 1, size)
+    held = stored(held.select("doc_id", "leaf", "content", "n", fields.alias("fields"), whole.alias("whole"), free.alias("free")))
+    tokens = held.withColumn("token", F.explode("free")).drop("free")
+    single = tokens.select("doc_id", "content", "n", F.xxhash64("leaf", F.col("whole").bitwiseXOR(F.col("token"))).alias("template"))
+
+    several = tokens.where("fields > 1")
+    common = several.groupBy("leaf", "token").agg(F.sum("n").alias("uses"))
+    ranked = several.join(common, ["leaf", "token"]).groupBy("content").agg(
+        *(F.first(c).alias(c) for c in ("doc_id", "n", "leaf", "whole", "fields")), F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ranked")
+    )
+    least = F.get("ranked", F.col("fields"))["uses"]
+    rare = F.filter(F.slice("ranked", F.lit(1), F.col("fields")), lambda t: F.coalesce(t["uses"] < least, F.lit(True)))
+    fixed = F.aggregate(rare, F.col("whole"), lambda a, t: a.bitwiseXOR(t["token"]))
+    return single.union(ranked.select("doc_id", "content", "n", F.xxhash64("leaf", fixed))).union(_near_majority(held))
+
+
+def _near_majority(held: DataFrame) -> DataFrame:
+    """Contents that differ in few positions from the tokens most contents of their leaf or a part of it have."""
+    parts = [F.xxhash64("leaf", F.lit(i), F.array_min(F.transform("free", lambda t, i=i: F.xxhash64(t, F.lit(i))))) for i in range(PARTS)]
+    placed = held.withColumn("part", F.explode(F.array_distinct(F.array("leaf", *parts)))).drop("whole", "leaf")
+    sizes = placed.groupBy("part").agg(F.sum("n").alias("all"), F.count("*").alias("contents")).where("contents > 1").drop("contents")
+    tokens = stored(placed.join(sizes, "part")).withColumn("token", F.explode("free")).withColumn("free", F.size("free"))
+    most = tokens.groupBy("part", "token").agg(F.sum("n").alias("uses"), F.first("all").alias("all")).where("2 * uses > all").select("part", "token")
+    agreed = tokens.join(most, ["part", "token"], "left_semi").groupBy("part", "content").agg(*(F.first(c).alias(c) for c in ("doc_id", "n", "free", "fields")), F.count("*").alias("agreed"))
+    return agreed.where("free - agreed <= fields").select("doc_id", "content", "n", F.xxhash64("part", F.lit("most")))
+
+
+def _first_with_fields(templates: DataFrame, uses: DataFrame, min_docs: int) -> DataFrame:
+    """The first document with a recurring template of each content, for templates of several contents."""
+    found = templates.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("n").alias("most"), F.min("content").alias("a"), F.max("content").alias("b"))
+    members = stored(templates.select("content", "template").join(found.where("a <> b").drop("a", "b"), "template"))
+    # A content of enough documents settles its templates; only the others' documents are counted.
+    counted = members.where(F.col("most") < min_docs).join(uses.select("content", "doc_id"), "content").select("template", "doc_id").distinct()
+    enough = counted.groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("template")
+    settled = members.where(F.col("most") >= min_docs).select("content", "first")
+    return settled.union(members.join(enough, "template", "left_semi").select("content", "first"))
+
+
 def _lines(docs: DataFrame, *more: Column) -> DataFrame:
     """The lines that can recur, with their leaf in the tree and a hash of their content."""
     lines = docs.select("doc_id", *more, F.explode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line")).withColumn("line", F.trim("line"))
     spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
-    leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
-    return lines.where(spaces >= LEADING_TOKENS - 1).withColumns({"leaf": leaf, "content": F.xxhash64("line")})
+    # The last of three tokens may be a field, so it does not lead.
+    lines = lines.withColumn("spaces", spaces).where("spaces >= 2").withColumn("leading", F.least("spaces", F.lit(LEADING_TOKENS)))
+    leaf = F.xxhash64("spaces", F.call_function("substring_index", F.col("line"), F.lit(" "), F.col("leading")))
+    return lines.withColumns({"leaf": leaf, "content": F.xxhash64("line")})
 
 
 def _content(line: Column) -> Column:

@@ -157,6 +157,15 @@ def test_lines_with_fields_share_a_template(spark):
     assert got == {0: [], **{i: [0] for i in range(1, 6)}, 8: [], 9: [], None: []}
 
 
+def test_a_leaf_holds_many_templates(spark):
+    # Notices and names made up for this test.
+    names = ["".join(np.random.default_rng(i).choice(list("abcdefgh"), 6)) for i in range(40)]
+    rows = [(i, f"Posted here by {n}\nSeen by {n}\nThis page was {n} today\nThis page was written by {n} and is kept for {n[::-1]} here") for i, n in enumerate(names)]
+    rows += [(100 + i, f"This page was {n[::-1]} {n}\nThis page was seen {n}\nThis page was printed for {n} who then left {n[::-1]} there") for i, n in enumerate(names)]
+    got = {r.doc_id: r.dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: [], **{i: [0, 1, 2, 3] for i in range(1, 40)}, 100: [], **{i: [1, 2] for i in range(101, 140)}}
+
+
 def test_mix_reads_every_document_and_small_sources_more_often(spark, docs):
     sources = spark.createDataFrame([("a", 9000), ("b", 500), ("c", 500), ("d", 0)], "source string, tokens long")
     mix = find_mix(sources, evenness=1.0, repetitions=3.0)
