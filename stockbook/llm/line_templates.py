@@ -33,7 +33,8 @@ def drop_recurring_lines(
     Returns one row per input row: doc_id, n_lines, n_dropped, kept_text and
     dropped (line numbers from 0).
 
-    Lines of fewer than three tokens always stay.  Null texts have no lines.
+    Lines of one or two tokens have no field; empty lines always stay.  Null
+    texts have no lines.
     Rows that share an id count as one document; rows without an id keep all
     lines and count for none.  Other columns are ignored.
     """
@@ -106,8 +107,9 @@ def _lines(docs: DataFrame, *more: Column) -> DataFrame:
     """The lines that can recur, with their leaf in the tree and a hash of their content."""
     lines = docs.select("doc_id", *more, F.explode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line")).withColumn("line", F.trim("line"))
     spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
-    # The last of three tokens may be a field, so it does not lead.
-    lines = lines.withColumn("spaces", spaces).where("spaces >= 2").withColumn("leading", F.least("spaces", F.lit(LEADING_TOKENS)))
+    # The last of three tokens may be a field, so it does not lead; shorter lines lead in full.
+    lines = lines.withColumn("spaces", spaces).where("line <> ''")
+    lines = lines.withColumn("leading", F.when(F.col("spaces") < 2, F.col("spaces") + 1).otherwise(F.least("spaces", F.lit(LEADING_TOKENS))))
     leaf = F.xxhash64("spaces", F.call_function("substring_index", F.col("line"), F.lit(" "), F.col("leading")))
     return lines.withColumns({"leaf": leaf, "content": F.xxhash64("line")})
 

@@ -166,6 +166,12 @@ def test_a_leaf_holds_many_templates(spark):
     assert got == {0: [], **{i: [0, 1, 2, 3] for i in range(1, 40)}, 100: [], **{i: [1, 2] for i in range(101, 140)}}
 
 
+def test_short_lines_recur_too(spark):
+    rows = [(i, f"Home\nContact us\n\n{'abcd'[i]}\nSee {'abcd'[i]}") for i in range(4)]
+    got = {r.doc_id: (r.dropped, r.kept_text) for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: ([], rows[0][1]), **{i: ([0, 1], f"\n{'abcd'[i]}\nSee {'abcd'[i]}") for i in range(1, 4)}}
+
+
 def test_mix_reads_every_document_and_small_sources_more_often(spark, docs):
     sources = spark.createDataFrame([("a", 9000), ("b", 500), ("c", 500), ("d", 0)], "source string, tokens long")
     mix = find_mix(sources, evenness=1.0, repetitions=3.0)
