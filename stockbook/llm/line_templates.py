@@ -21,10 +21,11 @@ PARTS = 3
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_docs: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text", min_copies: int = 2
 ) -> DataFrame:
     """Drop every line that has a template of `min_docs` documents or more, except in the first of them.
 
+    A line that is equal apart from digits recurs from `min_copies` documents on.
     Lines end at a line feed and are split at spaces.  The lines of a template
     have the same tokens at the share `similarity` of all positions; from
     three tokens on, one position may differ in any case.  The first tokens
@@ -47,7 +48,7 @@ def drop_recurring_lines(
     uses = stored(uses.join(spread.where("low < high").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "leaf"))
     contents = stored(uses.groupBy("content", "varied").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
 
-    same = contents.where(F.col("n") >= min_docs).select("content", F.col("doc_id").alias("first"))
+    same = contents.where(F.col("n") >= min_copies).select("content", F.col("doc_id").alias("first"))
     alike = _first_with_fields(_templates(known, contents.where("varied"), similarity), uses, min_docs)
     first = same.union(alike).groupBy("content").agg(F.min("first").alias("first"))
     gone = uses.join(first, "content").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("content").alias("gone"))

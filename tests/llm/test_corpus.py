@@ -172,6 +172,12 @@ def test_short_lines_recur_too(spark):
     assert got == {0: ([], rows[0][1]), **{i: ([0, 1], f"\n{'abcd'[i]}\nSee {'abcd'[i]}") for i in range(1, 4)}}
 
 
+def test_two_copies_of_a_line_recur(spark):
+    rows = [(1, "The same line of words\nSeen by one"), (2, "Seen by two\nThe same line of words")]
+    got = {r.doc_id: r.dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: [1]}
+
+
 def test_mix_reads_every_document_and_small_sources_more_often(spark, docs):
     sources = spark.createDataFrame([("a", 9000), ("b", 500), ("c", 500), ("d", 0)], "source string, tokens long")
     mix = find_mix(sources, evenness=1.0, repetitions=3.0)
