@@ -3,19 +3,22 @@
 Every long run of key characters is put to a battery of tests: are all
 characters of its encoding equally frequent, do high and low ones alternate
 as by chance, are neighbours unrelated?  Ordinary writing fails them, keys
-pass.  How many false finds a pass mark lets through is measured, per length
-class, on decoys: ordinary text of the same length scored the same way.
+pass.  A run that passes also needs evidence of its own: how much likelier are
+its characters in a random string than in the table's ordinary text of that
+encoding?  The inverse of that ratio bounds the chance that ordinary text
+looks so random (Markov's inequality), so it serves as a p-value.  The share
+of false finds is bounded per length class (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.llm.shared import stored
@@ -33,11 +36,14 @@ DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijkl
 #: Encodings from the narrowest alphabet to the widest.
 ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", LOWER + DIGITS, UPPER + DIGITS, UPPER + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
 RANKS = tuple({c: i for i, c in enumerate(a)} for a in ALPHABETS)
-NOT_KEY = re.compile(r"[^A-Za-z0-9+/_-]+")
 
-#: Pass marks are steps of half a power of ten of the battery's p-value.
-WORST = 30
-FOUND = "doc_id long, base array<struct<kind:int,start:int,end:int>>, runs array<struct<start:int,end:int,size:int,score:int,decoy:int,known:boolean>>"
+#: A run with a smaller p-value in the battery isn't random; keys that use only part of an encoding's characters stay above.
+NOT_RANDOM = 1e-6
+#: Evidence is counted in steps of a factor of ten, up to this many.
+MOST_STEPS = 60
+#: Ordinary text is counted without case, as names may be written in capitals.
+LETTERS = DIGITS + LOWER + "+/-_"
+FOUND = "doc_id long, base array<struct<kind:int,start:int,end:int>>, runs array<struct<start:int,end:int,size:int,alphabet:int,random:boolean,known:boolean,counts:array<int>>>, ordinary array<long>"
 
 
 def _tail(z: float) -> float:
@@ -61,14 +67,19 @@ def randomness(codes: np.ndarray, letters: int) -> float:
     return min(1.0, 3 * min(uneven, even, serial))
 
 
-def _score(text: str, alphabet: int) -> int:
+def _is_random(text: str, alphabet: int) -> bool:
     ranks = RANKS[alphabet]
-    p = randomness(np.array([ranks.get(c, 0) for c in text]), len(ranks))
-    return min(WORST, int(-2 * math.log10(max(p, 1e-30))))
+    return randomness(np.array([ranks[c] for c in text]), len(ranks)) >= NOT_RANDOM
+
+
+def _letter_counts(text: str) -> np.ndarray:
+    held = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
+    held[ord("a") : ord("z") + 1] += held[ord("A") : ord("Z") + 1]
+    return held[np.frombuffer(LETTERS.encode(), np.uint8)]
 
 
 def _scan(text: str) -> tuple[list[dict], list[dict]]:
-    """The known patterns' spans, and every key-like run with its score and its decoy's."""
+    """The known patterns' spans, and every key-like run with the counts of its characters."""
     low = text.lower()
     base = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE] if any(w in low for w in ASSIGN_WORDS) else []
     base += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -78,16 +89,15 @@ def _scan(text: str) -> tuple[list[dict], list[dict]]:
         start, end = m.span()
         held = set(m[0])
         alphabet = next(i for i, ranks in enumerate(RANKS) if held <= ranks.keys())
-        around = NOT_KEY.sub("", text[max(0, start - 2 * (end - start)) : start]) + NOT_KEY.sub("", text[end : end + 3 * (end - start)])
-        decoy = around[: end - start]
         runs.append(
             {
                 "start": start,
                 "end": end,
                 "size": min(7, (end - start).bit_length()),
-                "score": _score(m[0], alphabet),
-                "decoy": _score(decoy, alphabet) if len(decoy) == end - start else None,
+                "alphabet": alphabet,
+                "random": _is_random(m[0], alphabet),
                 "known": any(a < end and start < b for a, _, b in base),
+                "counts": _letter_counts(m[0]),
             }
         )
     return [{"kind": k, "start": a, "end": b} for a, k, b in base], runs
@@ -98,31 +108,47 @@ def _found(batches):
         [
             ("doc_id", pa.int64()),
             ("base", pa.list_(pa.struct([(c, pa.int32()) for c in ("kind", "start", "end")]))),
-            ("runs", pa.list_(pa.struct([(c, pa.int32()) for c in ("start", "end", "size", "score", "decoy")] + [("known", pa.bool_())]))),
+            ("runs", pa.list_(pa.struct([(c, pa.int32()) for c in ("start", "end", "size", "alphabet")] + [("random", pa.bool_()), ("known", pa.bool_()), ("counts", pa.list_(pa.int32()))]))),
+            ("ordinary", pa.list_(pa.int64())),
         ]
     )
     for batch in batches:
-        both = [_scan(t.as_py() or "") for t in batch["text"]]
-        yield pa.record_batch([batch["doc_id"], pa.array([b for b, _ in both], kinds.field(1).type), pa.array([r for _, r in both], kinds.field(2).type)], schema=kinds)
-
-
-def pass_marks(scores: list[tuple[int, int, int, int]], false_share: float) -> dict[int, int]:
-    """The most lenient pass mark per length class with at most that share of false finds.
-
-    Rows are (length class, score, runs, decoys).  The expected false finds
-    are the decoys that pass, plus one.
+        texts = [t.as_py() or "" for t in batch["text"]]
+        both = [_scan(t) for t in texts]
+        # The batch's first row has the counts of all its text outside the runs.
+        ordinary = sum((_letter_counts(t) for t in texts), np.zeros(len(LETTERS), np.int64)) - sum(r["counts"] for _, runs in both for r in runs)
+        counts = [ordinary, *[None] * (len(both) - 1)][: len(both)]
+        yield pa.record_batch([batch["doc_id"], *(pa.array(x, kinds.field(i).type) for i, x in enumerate(([b for b, _ in both], [r for _, r in both], counts), 1))], schema=kinds)
+
+
+def ordinary_text(counts: list[int]) -> list[list[float]]:
+    """Per alphabet and letter: the decimal logarithm of its share in ordinary text over that in random strings."""
+    tables = []
+    for alphabet in ALPHABETS:
+        held = Counter(alphabet.lower())
+        # One more of each, so that no letter is impossible; without any text all are even.
+        smooth = {c: counts[LETTERS.index(c)] + n * max(1.0, sum(counts) * 1e-4) for c, n in held.items()} if sum(counts) else dict(held)
+        total = sum(smooth.values())
+        tables.append([math.log10(smooth[c] / total * len(alphabet) / held[c]) if c in held else 0.0 for c in LETTERS])
+    return tables
+
+
+def pass_marks(runs: list[tuple[int, int, int]], false_share: float) -> dict[int, int]:
+    """The least evidence per length class with at most that share of false finds.
+
+    Rows are (length class, evidence, runs); evidence k stands for a p-value
+    of 10 to the power -k at most.
     """
-    by_size: dict[int, dict[int, tuple[int, int]]] = defaultdict(dict)
-    for size, score, runs, decoys in scores:
-        by_size[size][score] = (runs, decoys)
+    by_size: dict[int, dict[int, int]] = defaultdict(dict)
+    for size, evidence, n in runs:
+        by_size[size][evidence] = n
     marks = {}
     for size, held in by_size.items():
-        runs = decoys = 0
-        for score in range(WORST):
-            more = held.get(score, (0, 0))
-            runs, decoys = runs + more[0], decoys + more[1]
-            if decoys + 1 <= false_share * runs:
-                marks[size] = score
+        every, passing = sum(held.values()), 0
+        for evidence in sorted(held, reverse=True):
+            passing += held[evidence]
+            if every * 10.0**-evidence <= false_share * passing:
+                marks[size] = evidence
     return marks
 
 
@@ -131,22 +157,29 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
 
     Offsets count code points; the end is exclusive.  Kinds 0 to 2 are the
     known patterns (a named value, an access key id, long hexadecimal), kind
-    3 a random string that overlaps none of them.  Pass marks follow from all
-    runs of the table; with too few runs of a length to bound the false
-    finds, none of that length is reported.
+    3 a random string that overlaps none of them.  What is ordinary follows
+    from the table's text outside such strings; without any, no random string
+    is reported.  One clear key is found in a small table as in a large one.
 
     Null and empty texts have no spans.  Rows without an id or with a repeated
     one are scanned like others.  Other columns are ignored.
     """
     found = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_found, FOUND))
-    runs = found.select(F.inline("runs"))
-    scores = runs.select("size", "score", F.lit(1).alias("run")).union(runs.where("decoy is not null").select("size", "decoy", F.lit(0)))
-    counts = scores.groupBy("size", "score").agg(F.sum("run"), F.sum(1 - F.col("run")))
+    letters = found.where("ordinary is not null").select(F.posexplode("ordinary").alias("letter", "n")).groupBy("letter").agg(F.sum("n")).collect()
+    tables = ordinary_text([n for _, n in sorted(letters)] or [0] * len(LETTERS))
+    shares = F.array(*(F.array(*map(F.lit, t)) for t in tables))
+
+    def evidence(r: Column) -> Column:
+        likelier = F.aggregate(F.zip_with(r["counts"], F.get(shares, r["alphabet"]), lambda n, x: n * x), F.lit(0.0), lambda a, b: a - b)
+        return F.when(r["random"], F.least(F.greatest(F.floor(likelier), F.lit(0)), F.lit(MOST_STEPS))).otherwise(0).cast("int")
+
+    judged = F.transform(F.filter("runs", lambda r: ~r["known"]), lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), r["size"].alias("size"), evidence(r).alias("evidence")))
+    found = found.select("doc_id", "base", judged.alias("runs"))
+    counts = found.select(F.inline("runs")).groupBy("size", "evidence").count()
     marks = pass_marks([tuple(r) for r in counts.collect()], false_share)
-    passed = F.expr("filter(runs, r -> not r.known)")
-    limits = F.create_map(*(F.lit(int(x)) for pair in {0: -1, **marks}.items() for x in pair))
+    limits = F.create_map(*(F.lit(int(x)) for pair in {0: MOST_STEPS + 1, **marks}.items() for x in pair))
     random = F.transform(
-        F.filter(passed, lambda r: r["score"] <= F.coalesce(F.element_at(limits, r["size"]), F.lit(-1))),
+        F.filter("runs", lambda r: r["evidence"] >= F.coalesce(F.element_at(limits, r["size"]), F.lit(MOST_STEPS + 1))),
         lambda r: F.struct(r["start"].alias("start"), F.lit(3).alias("kind"), r["end"].alias("end")),
     )
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"), b["end"].alias("end")))

@@ -213,7 +213,19 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[100] == [(2, 0, 21), (23, 1, 43)] and got[101] == got[102] == []
     assert sum(got[i] == [(len(prose) + 1, 3, len(prose) + 41)] for i in range(80)) > 70
-    assert pass_marks([(6, 0, 10, 0)], 0.05) == {}
+    assert pass_marks([(6, 0, 10)], 0.05) == {}
+
+
+def test_few_clear_keys_are_found_in_any_table(spark):
+    # Keys and names made up for this test.
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(np.random.default_rng(i).choice(letters, 64)) for i in range(10)]
+    prose = "ordinary writing continues here with quite common words that just follow each other, "
+    rows = [(i, f"{prose}{k}") for i, k in enumerate(keys)]
+    names = [(100 + i, f"{prose}the_{'long_' * (i % 5)}name_of_some_setting_in_a_program_that_nobody_reads THE_{'OTHER_' * (i % 7)}SETTING_OF_THAT_PROGRAM") for i in range(300)]
+    for table in (rows[:1], rows, rows + names):
+        got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+        assert got == {i: [(len(prose), 3, len(prose) + 64)] if i < 100 else [] for i, _ in table}
 
 
 def test_empty_tables(spark, no_docs):
