@@ -73,9 +73,8 @@ def _templates(docs: DataFrame, contents: DataFrame, similarity: float) -> DataF
 
     several = tokens.where("fields > 1")
     common = several.groupBy("leaf", "token").agg(F.sum("n").alias("uses"))
-    ranked = several.join(common, ["leaf", "token"]).groupBy("content").agg(
-        *(F.first(c).alias(c) for c in ("doc_id", "n", "leaf", "whole", "fields")), F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ranked")
-    )
+    ranked = several.select("leaf", "content", "token").join(common, ["leaf", "token"]).groupBy("content").agg(F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ranked"))
+    ranked = ranked.join(held.drop("free"), "content")
     least = F.get("ranked", F.col("fields"))["uses"]
     rare = F.filter(F.slice("ranked", F.lit(1), F.col("fields")), lambda t: F.coalesce(t["uses"] < least, F.lit(True)))
     fixed = F.aggregate(rare, F.col("whole"), lambda a, t: a.bitwiseXOR(t["token"]))
@@ -85,18 +84,21 @@ def _templates(docs: DataFrame, contents: DataFrame, similarity: float) -> DataF
 def _near_majority(held: DataFrame) -> DataFrame:
     """Contents that differ in few positions from the tokens most contents of their leaf or a part of it have."""
     parts = [F.xxhash64("leaf", F.lit(i), F.array_min(F.transform("free", lambda t, i=i: F.xxhash64(t, F.lit(i))))) for i in range(PARTS)]
-    placed = held.withColumn("part", F.explode(F.array_distinct(F.array("leaf", *parts)))).drop("whole", "leaf")
-    sizes = placed.groupBy("part").agg(F.sum("n").alias("all"), F.count("*").alias("contents")).where("contents > 1").drop("contents")
-    tokens = stored(placed.join(sizes, "part")).withColumn("token", F.explode("free")).withColumn("free", F.size("free"))
-    most = tokens.groupBy("part", "token").agg(F.sum("n").alias("uses"), F.first("all").alias("all")).where("2 * uses > all").select("part", "token")
-    agreed = tokens.join(most, ["part", "token"], "left_semi").groupBy("part", "content").agg(*(F.first(c).alias(c) for c in ("doc_id", "n", "free", "fields")), F.count("*").alias("agreed"))
-    return agreed.where("free - agreed <= fields").select("doc_id", "content", "n", F.xxhash64("part", F.lit("most")))
+    placed = held.withColumn("part", F.explode(F.array_distinct(F.array("leaf", *parts)))).drop("whole")
+    sizes = placed.groupBy("leaf", "part").agg(F.sum("n").alias("all"), F.count("*").alias("contents")).where("contents > 1")
+    # A part with all contents of its leaf would only say the same again.
+    leaves = sizes.where("part = leaf").select("leaf", F.col("contents").alias("in_leaf"))
+    sizes = stored(sizes.join(leaves, "leaf").where("part = leaf or contents < in_leaf").select("part", "all"))
+    tokens = placed.select("part", "n", F.explode("free").alias("token")).groupBy("part", "token").agg(F.sum("n").alias("uses")).where("uses > 1")
+    most = tokens.join(sizes, "part").where("2 * uses > all").groupBy("part").agg(F.collect_list("token").alias("most"))
+    near = placed.join(most, "part").where(F.size("free") - F.size(F.array_intersect("free", "most")) <= F.col("fields"))
+    return near.select("doc_id", "content", "n", F.xxhash64("part", F.lit("most")))
 
 
 def _first_with_fields(templates: DataFrame, uses: DataFrame, min_docs: int) -> DataFrame:
     """The first document with a recurring template of each content, for templates of several contents."""
-    found = templates.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("n").alias("most"), F.min("content").alias("a"), F.max("content").alias("b"))
-    members = stored(templates.select("content", "template").join(found.where("a <> b").drop("a", "b"), "template"))
+    found = templates.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("n").alias("most"), F.count("*").alias("contents"))
+    members = stored(templates.select("content", "template").join(found.where("contents > 1").drop("contents"), "template"))
     # A content of enough documents settles its templates; only the others' documents are counted.
     counted = members.where(F.col("most") < min_docs).join(uses.select("content", "doc_id"), "content").select("template", "doc_id").distinct()
     enough = counted.groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("template")
