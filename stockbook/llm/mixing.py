@@ -34,7 +34,8 @@ def find_mix(sources: DataFrame, evenness: float, repetitions: float, budget: fl
     """The flattest mix within both limits, for a table of sources with their tokens.
 
     `evenness` limits the entropy of the weights, as a share of the largest
-    possible one; `repetitions` limits how often a source is read.  Without a
+    possible one; sources that are more even already stay as they are.
+    `repetitions` limits how often a source is read.  Without a
     budget it is the least with which every source is read in full.  Each
     round narrows the exponent to a sixteenth with one small aggregate.
     """
