@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockbook.llm.byte_pairs import decode_ids, encode_texts
 from stockbook.llm.contamination import benchmark_matches
+from stockbook.llm.filter_audit import filter_interactions
+from stockbook.llm.hard_negatives import hard_negatives
 from stockbook.llm.line_templates import drop_recurring_lines
 from stockbook.llm.mixing import mix_sources
 from stockbook.llm.near_duplicates import near_duplicates
@@ -19,7 +22,7 @@ from stockbook.llm.secrets import KINDS, find_secrets
 from stockbook.llm.shared import new_folder, stored
 from stockbook.llm.token_files import read_tokens, write_tokens
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 END_ID = 2
 GOOD_ENOUGH = 0.3
 
@@ -108,3 +111,25 @@ def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest integer inner product for every twentieth vector."""
     return nearest_by_product(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def negatives_mined(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and each of its 5 best positives, 3 vectors of other labels that score half as high or more.
+
+    The label of every seventh vector moves on by one, so that near vectors carry different labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
+def texts_encoded(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of byte-pair tokens, and digests of their ids and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    coded = decode_ids(encode_texts(table(spark, folder, "documents"), path), path)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filters_audited(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of every order."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
