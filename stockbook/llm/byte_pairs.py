@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding by dynamic programming over prefixes.
 
 Every prefix of a piece of text has one encoding, so one last token.  It is
-found among the tokens that end there (an Aho-Corasick automaton lists them):
-the one that byte-pair merges would leave beside the last token of what
-precedes it.  Following the last tokens back from the end gives the ids.  The
-work grows in line with the length of a piece, however long it is.
+found among the tokens that end there (an automaton lists them, the longest
+first): the one that byte-pair merges would leave beside the last token of
+what precedes it.  Following the last tokens back from the end gives the ids.
+The work grows in line with the length of a piece, however long it is.  Many
+pieces take each step together.
 """
 
 from __future__ import annotations
@@ -12,11 +13,9 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stockbook.llm.hashing import gathered
+from stockbook.llm.hashing import gathered, mix
 
 PART_CHARS = 1 << 20
-HELD_IDS = 1 << 22
+HELD_IDS, PAIR_BITS, NEVER = 1 << 20, 20, 1 << 62
 ENCODED, DECODED = "doc_id long, ids array<int>", "doc_id long, ids array<int>, text string"
 
 
@@ -49,13 +48,46 @@ def _late_letters() -> list[str]:
 
     Python's own table is older still, so only characters unknown to it need a look.
     """
-    known, cut = regex.compile(r"[\p{L}\p{N}]"), ByteLevel(add_prefix_space=False)
-    new = [c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c) == "Cn" and known.match(c)]
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
+    new, cut = [c for c in letters if unicodedata.category(c) == "Cn"], ByteLevel(add_prefix_space=False)
     return [c for c in new if len(cut.pre_tokenize_str(f"!{c}")) == 1]
 
 
-class BytePairs:
-    """One byte-level vocabulary: pieces to ids, and ids to bytes."""
+class Endings:
+    """An Aho-Corasick automaton in arrays: the tokens that end at each letter of a text, the longest first."""
+
+    def __init__(self, tokens: dict[bytes, int], size: int) -> None:
+        children: dict[int, int] = {}
+        final = {}
+        for word, token in tokens.items():
+            node = 0
+            for letter in word:
+                node = children.setdefault(node << 8 | letter, len(children) + 1)
+            final[node] = token
+        ways = np.array([*children.items()], np.int64).reshape(-1, 2)
+        parents, letters, nodes = ways[:, 0] >> 8, ways[:, 0] & 255, ways[:, 1]
+        #: Where each letter leads from each state; the longest token that ends there; and for each token the next shorter one.
+        self.steps = np.zeros((len(nodes) + 1, 256), np.int32)
+        self.longest, self.shorter = np.full(len(nodes) + 1, -1, np.int64), np.full(size, -1, np.int64)
+        held = np.full(len(nodes) + 1, -1, np.int64)
+        held[list(final)] = list(final.values())
+        level, fallback = parents == 0, np.zeros(len(nodes) + 1, np.int64)
+        while level.any():
+            parent, letter, node = parents[level], letters[level], nodes[level]
+            back = np.where(parent == 0, 0, self.steps[fallback[parent], letter])
+            self.steps[parent, letter] = node
+            fallback[node] = back
+            is_token = held[node] >= 0
+            self.shorter[held[node[is_token]]] = self.longest[back[is_token]]
+            self.longest[node] = np.where(is_token, held[node], self.longest[back])
+            self.steps[node] = self.steps[back]
+            reached = np.zeros(len(nodes) + 1, bool)
+            reached[node] = True
+            level = reached[parents]
+
+
+class Tokens:
+    """The tokens of one byte-level vocabulary: their letters (one for each byte), merges, and ids to texts."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -65,73 +97,18 @@ class BytePairs:
         odd = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         if model["type"] != "BPE" or not plain or held["normalizer"] or any(model.get(k) for k in odd):
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        byte_of = _byte_letters()
-        self.specials = {t["content"]: t["id"] for t in held["added_tokens"]}
         if any(t[k] for t in held["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError(f"{path} has added tokens that match more than their own text")
-        ids = {"".join(byte_of[c] for c in word): i for word, i in model["vocab"].items() if word not in self.specials}
-        self.rank: dict[tuple[int, int], int] = {}
-        #: Per token: the rank of the merge that makes it (-1 for bytes), and its two halves.
-        self.made = {i: (-1, i, i) for word, i in ids.items() if len(word) == 1}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = ("".join(byte_of[c] for c in half) for half in (merge.split(" ") if isinstance(merge, str) else merge))
-            pair, whole = (ids[left], ids[right]), ids[left + right]
-            if whole in self.made:
-                raise ValueError(f"{path} makes token {whole} in two ways")
-            self.rank[pair], self.made[whole] = rank, (rank, *pair)
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.ending = ahocorasick.Automaton()
-        for word, i in ids.items():
-            rank, left, right = self.made.get(i, (-2, i, i))
-            # A token that merges never leave whole can't be part of an encoding.
-            if rank == -1 or rank >= 0 and self._stay_apart(left, right, rank):
-                self.ending.add_word(word, (i, len(word)))
-        self.ending.make_automaton()
-        words = {i: word.encode("latin-1") for word, i in ids.items()} | {i: content.encode() for content, i in self.specials.items()}
+        letters = str.maketrans(_byte_letters())
+        self.specials = {t["content"]: t["id"] for t in held["added_tokens"]}
+        self.ids = {word.translate(letters): i for word, i in model["vocab"].items() if word not in self.specials}
+        self.merges = [(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        self.merges = [(a.translate(letters), b.translate(letters)) for a, b in self.merges]
+        words = {i: word.encode("latin-1") for word, i in self.ids.items()} | {i: content.encode() for content, i in self.specials.items()}
         held_bytes = [words.get(i, b"") for i in range(max(words) + 1)]
         self.bytes, self.ends = np.frombuffer(b"".join(held_bytes), np.uint8), np.cumsum([len(w) for w in held_bytes], dtype=np.int64)
         self.begins = self.ends - [len(w) for w in held_bytes]
 
-    def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
-        """Do two neighbouring tokens stay as they are, as far as merges below rank `until` go?
-
-        Their merges are undone, the latest first.  Whatever then touches at
-        the border was there earlier; had it a merge of a lower rank, that
-        merge would have come first.  Of equal merges the leftmost comes first.
-        """
-        while True:
-            if self.rank.get((left, right), until) < until:
-                return False
-            of_left, of_right = self.made[left], self.made[right]
-            if of_left[0] < 0 and of_right[0] < 0:
-                return True
-            if of_left[0] > of_right[0]:
-                until, left = min(until, of_left[0]), of_left[2]
-            else:
-                until, right = min(until, of_right[0] + 1), of_right[1]
-
-    def encode(self, piece: str) -> list[int]:
-        """The ids of one piece, from the unique last token of each of its prefixes."""
-        letters = piece.encode().decode("latin-1")
-        last, back = [-1] * (len(letters) + 1), [0] * (len(letters) + 1)
-        for end, (token, size) in self.ending.iter(letters):
-            if last[end + 1] >= 0:
-                continue
-            start = end + 1 - size
-            if start:
-                pair = (last[start], token)
-                fits = self.fits.get(pair)
-                if fits is None:
-                    fits = self.fits[pair] = self._stay_apart(*pair)
-                if not fits:
-                    continue
-            last[end + 1], back[end + 1] = token, start
-        found, at = [], len(letters)
-        while at:
-            found.append(last[at])
-            at = back[at]
-        return found[::-1]
-
     def texts(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids; bytes that are no UTF-8 become U+FFFD, a null list a null text."""
         offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype(np.int64)
@@ -146,29 +123,119 @@ class BytePairs:
         return pc.if_else(ids.is_valid(), found, None) if ids.null_count else found
 
 
+class BytePairs:
+    """Which tokens make up a piece of text."""
+
+    def __init__(self, vocabulary: Tokens) -> None:
+        ids, self.specials = vocabulary.ids, vocabulary.specials
+        rank: dict[tuple[int, int], int] = {}
+        #: Per token the rank of the merge that makes it, and its two halves.
+        made: dict[int, tuple[int, int, int]] = {}
+        for place, (left, right) in enumerate(vocabulary.merges):
+            pair, whole = (ids[left], ids[right]), ids[left + right]
+            if whole in made:
+                raise ValueError(f"token {whole} is made in two ways")
+            rank[pair], made[whole] = place, (place, *pair)
+        tokens = max(ids.values()) + 1
+        self.sizes, self.merges = np.zeros(tokens, np.int64), np.full((tokens, 3), -1, np.int64)
+        for word, i in ids.items():
+            self.sizes[i], self.merges[i] = len(word), made.get(i, (-1, i, i))
+        pairs = np.array([(a << 32 | b, rank) for (a, b), rank in rank.items()] or [(-1, 0)], np.int64)
+        self.pairs, self.ranks = pairs[np.argsort(pairs[:, 0])].T
+        self.asked, self.fits = np.full(1 << PAIR_BITS, -1, np.int64), np.zeros(1 << PAIR_BITS, bool)
+        # A token that merges never leave whole can't be part of an encoding.
+        whole = self._stay_apart(self.merges[:, 1], self.merges[:, 2], self.merges[:, 0])
+        self.ending = Endings({word.encode("latin-1"): i for word, i in ids.items() if len(word) == 1 or (i in made and whole[i])}, tokens)
+
+    def _stay_apart(self, left: np.ndarray | list[int], right: np.ndarray | list[int], until: int | np.ndarray = NEVER) -> np.ndarray:
+        """Which neighbouring tokens stay as they are, as far as merges below rank `until` go?
+
+        Their merges are undone, the latest first.  Whatever then touches at
+        the border was there earlier; had it a merge of a lower rank, that
+        merge would have come first.  Of equal merges the leftmost comes first.
+        """
+        left, right = np.array(left, np.int64), np.array(right, np.int64)
+        apart, todo, until = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), until, np.int64)
+        while len(todo):
+            pair = left << 32 | right
+            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            joined = (self.pairs[place] == pair) & (self.ranks[place] < until)
+            apart[todo[joined]] = False
+            of_left, of_right = self.merges[left], self.merges[right]
+            go = ~joined & ((of_left[:, 0] >= 0) | (of_right[:, 0] >= 0))
+            undo_left = of_left[:, 0] > of_right[:, 0]
+            until = np.minimum(until, np.where(undo_left, of_left[:, 0], of_right[:, 0] + 1))[go]
+            left, right = np.where(undo_left, of_left[:, 2], left)[go], np.where(undo_left, right, of_right[:, 1])[go]
+            todo = todo[go]
+        return apart
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs may follow each other in an encoding?  Answers are kept in a table of fixed size."""
+        pair = left << 32 | right
+        place = (mix(pair.view(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        new = np.flatnonzero(self.asked[place] != pair)
+        found = self.fits[place]
+        found[new] = self._stay_apart(left[new], right[new])
+        # Of pairs that share a place, one must set both the pair and its answer.
+        places, first = np.unique(place[new], return_index=True)
+        self.asked[places], self.fits[places] = pair[new[first]], found[new[first]]
+        return found
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces one after the other, and how many each has.
+
+        The last tokens of all prefixes of one length are found together.
+        """
+        letters = [piece.encode() for piece in pieces]
+        sizes = np.array([len(x) for x in letters], np.int64)
+        data, begins = np.frombuffer(b"".join(letters), np.uint8), np.cumsum(np.append(0, sizes + 1))[:-1]
+        longest = np.argsort(-sizes, kind="stable")
+        first, begin = (np.cumsum(sizes) - sizes)[longest], begins[longest]
+        last, state = np.zeros(int((sizes + 1).sum()), np.int64), np.zeros(len(pieces), np.int64)
+        reaching = np.searchsorted(-sizes[longest], -np.arange(1, sizes.max(initial=0) + 1), side="right")
+        for length, n in enumerate(reaching.tolist(), 1):
+            state = self.ending.steps[state[:n], data[first[:n] + (length - 1)]]
+            todo, token = begin[:n], self.ending.longest[state]
+            while len(todo):
+                start = length - self.sizes[token]
+                fits = (start == 0) | self._fit(last[todo + start], token)
+                last[todo[fits] + length] = token[fits]
+                todo, token = todo[~fits], self.ending.shorter[token[~fits]]
+        used, at, begin = np.zeros(len(last), bool), (begins + sizes)[sizes > 0], begins[sizes > 0]
+        while len(at):
+            used[at] = True
+            at = at - self.sizes[last[at]]
+            at, begin = at[at > begin], begin[at > begin]
+        count = np.cumsum(used)
+        return last[used].astype(np.int32), count[begins + sizes] - count[begins]
+
 class _Pieces(dict):
-    """Ids of the pieces met so far: a number per piece, and where its ids lie."""
+    """Numbers of the pieces met so far, and where their ids lie; new pieces are encoded together."""
 
     def __init__(self, vocabulary: BytePairs) -> None:
-        self.vocabulary, self.ids, self.ends = vocabulary, array("i"), array("q", [0])
+        self.vocabulary, self.new = vocabulary, []
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def __missing__(self, piece: str) -> int:
-        special = self.vocabulary.specials.get(piece)
-        self.ids.extend(self.vocabulary.encode(piece) if special is None else [special])
-        self.ends.append(len(self.ids))
-        self[piece] = number = len(self.ends) - 2
+        self.new.append(piece)
+        self[piece] = number = len(self)
         return number
 
+    def encode_new(self) -> None:
+        specials = self.vocabulary.specials
+        ids, sizes = self.vocabulary.encode(["" if piece in specials else piece for piece in self.new])
+        for place in (i for i, piece in enumerate(self.new) if piece in specials):
+            ids, sizes[place] = np.insert(ids, sizes[:place].sum(), specials[self.new[place]]), 1
+        self.ids, self.ends = np.append(self.ids, ids.astype(np.int32)), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        self.new.clear()
+
 
 class Encoder:
     """Whole texts to ids."""
 
     def __init__(self, vocabulary: BytePairs) -> None:
         self.vocabulary, self.pieces = vocabulary, _Pieces(vocabulary)
-        late = _late_letters()
-        self.late, unknown = frozenset(late), "".join(late)
-        self.cut = _split_pattern()
-        self.cut_late = _split_pattern(rf"[\p{{L}}--[{unknown}]]", rf"[\p{{N}}--[{unknown}]]", rf"[[^\s\p{{L}}\p{{N}}][{unknown}]]") if late else self.cut
+        self.late, self.cut = frozenset(_late_letters()), _split_pattern()
         self.gap = regex.compile(r"(?<=\S)(?=\s)")
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
@@ -181,6 +248,13 @@ class Encoder:
             at = gap.start()
         yield text[at:]
 
+    @cached_property
+    def cut_late(self) -> regex.Pattern:
+        codes = set(map(ord, self.late))
+        starts, ends = (sorted(c for c in codes if c + step not in codes) for step in (-1, 1))
+        late = "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends, strict=True))
+        return _split_pattern(rf"[\p{{L}}--[{late}]]", rf"[\p{{N}}--[{late}]]", rf"[[^\s\p{{L}}\p{{N}}][{late}]]")
+
     def cut_up(self, text: str) -> list[str]:
         """The pieces that are encoded on their own; together they are the text."""
         return (self.cut if text.isascii() or self.late.isdisjoint(text) else self.cut_late).findall(text)
@@ -198,9 +272,10 @@ class Encoder:
 
         def flush() -> None:
             nonlocal amount
-            numbers, ends = np.concatenate([np.zeros(0, np.int64), *waiting]), np.array(self.pieces.ends, np.int64)
-            begins, ends = ends[numbers], ends[numbers + 1]
-            found.append(gathered(np.array(self.pieces.ids, np.int32), begins, ends))
+            self.pieces.encode_new()
+            numbers = np.concatenate([np.zeros(0, np.int64), *waiting])
+            begins, ends = self.pieces.ends[numbers], self.pieces.ends[numbers + 1]
+            found.append(gathered(self.pieces.ids, begins, ends))
             lengths = np.append(0, np.cumsum(ends - begins))
             borders = np.cumsum([0, *map(len, waiting)])
             for text, size in zip(owners, np.diff(lengths[borders]), strict=True):
@@ -225,13 +300,13 @@ class Encoder:
 
 
 @cache
-def vocabulary_of(path: str) -> BytePairs:
-    return BytePairs(path)
+def vocabulary_of(path: str) -> Tokens:
+    return Tokens(path)
 
 
 @cache
 def encoder_of(path: str) -> Encoder:
-    return Encoder(vocabulary_of(path))
+    return Encoder(BytePairs(vocabulary_of(path)))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -181,6 +181,6 @@ def test_digests_of_the_encoding_query(spark, vocabulary, tmp_path):
 
     spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:] for r in texts_encoded(spark, str(tmp_path)).collect()}
-    ids = vocabulary_of(vocabulary).encode("two") + vocabulary_of(vocabulary).encode(" words")
+    ids = encoder_of(vocabulary)(["two words"])[0].tolist()
     digest = sha256(",".join(map(str, ids)).encode()).hexdigest()
     assert got == {1: (len(ids), digest, sha256(b"two words").hexdigest()), 2: (0, sha256(b"").hexdigest(), sha256(b"").hexdigest())}
