@@ -26,8 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from stockbook.llm.hashing import gathered, mix
 
-PART_CHARS = 1 << 20
-HELD_IDS, PAIR_BITS, NEVER = 1 << 20, 20, 1 << 62
+PART_CHARS, PIECES_AT_ONCE = 1 << 18, 1 << 16
+HELD_IDS, PAIR_BITS, NEVER = 1 << 19, 20, 1 << 62
 ENCODED, DECODED = "doc_id long, ids array<int>", "doc_id long, ids array<int>, text string"
 
 
@@ -120,7 +120,7 @@ class Tokens:
             found = held.cast(pa.large_string())
         except pa.ArrowInvalid:
             found = pa.array([t.as_py().decode("utf-8", "replace") for t in held], pa.large_string())
-        return pc.if_else(ids.is_valid(), found, None) if ids.null_count else found
+        return (pc.if_else(ids.is_valid(), found, None) if ids.null_count else found).cast(pa.string())
 
 
 class BytePairs:
@@ -293,7 +293,7 @@ class Encoder:
                 waiting.append(numbers)
                 owners.append(len(sizes) - 1)
                 amount += len(numbers)
-                if amount > PART_CHARS:
+                if amount > PIECES_AT_ONCE:
                     flush()
         flush()
         return np.concatenate(found), np.array(sizes, np.int64)
@@ -309,23 +309,27 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(BytePairs(vocabulary_of(path)))
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns doc_id and ids: every whole text in the ids of a byte-level tokenizer file.
 
     The ids are those of the `tokenizers` library without special tokens
     around them; where a special token's own text turns up, it becomes that
-    token.  A null text counts as empty and has no ids.  Rows keep their
-    number; ids may be null or repeated; other columns are ignored.
+    token.  With `round_trip` a column text holds what the ids decode to.
+
+    A null text counts as empty and has no ids.  Rows keep their number; ids
+    may be null or repeated; other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer_path)
         for batch in batches:
             ids, sizes = encoder(text.as_py() or "" for text in batch["text"])
-            offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, pa.array(ids))})
+            held = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
+            decoded = {"text": vocabulary_of(tokenizer_path).texts(held)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": held} | decoded)
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(encode, ENCODED)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(encode, DECODED if round_trip else ENCODED)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -334,6 +338,6 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(tokenizer_path)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": vocabulary.texts(batch["ids"]).cast(pa.string())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": vocabulary.texts(batch["ids"])})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, DECODED)

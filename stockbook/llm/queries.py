@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockbook.llm.byte_pairs import decode_ids, encode_texts
+from stockbook.llm.byte_pairs import encode_texts
 from stockbook.llm.contamination import benchmark_matches
 from stockbook.llm.filter_audit import filter_interactions
 from stockbook.llm.hard_negatives import hard_negatives
@@ -125,7 +125,7 @@ def negatives_mined(spark: SparkSession, folder: str) -> DataFrame:
 def texts_encoded(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of byte-pair tokens, and digests of their ids and of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
-    coded = decode_ids(encode_texts(table(spark, folder, "documents"), path), path)
+    coded = encode_texts(table(spark, folder, "documents"), path, round_trip=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
