@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stockbook.llm.hashing import gathered, mix
+from stockbook.llm.hashing import gathered, mix, slabs
 
 PART_CHARS, PIECES_AT_ONCE = 1 << 18, 1 << 16
 HELD_IDS, PAIR_BITS, NEVER = 1 << 19, 20, 1 << 62
@@ -111,9 +111,9 @@ class Tokens:
 
     def texts(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids; bytes that are no UTF-8 become U+FFFD, a null list a null text."""
-        offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype(np.int64)
-        sizes = np.append(0, np.cumsum(self.ends[flat] - self.begins[flat]))
-        data = gathered(self.bytes, self.begins[flat], self.ends[flat])
+        offsets = ids.offsets.to_numpy()
+        flat, offsets = ids.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
+        data, sizes = gathered(self.bytes, self.begins[flat], self.ends[flat]), np.append(0, np.cumsum((self.ends - self.begins)[flat]))
         ends = pa.py_buffer(sizes[offsets].astype(np.int64))
         held = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, ends, pa.py_buffer(data)])
         try:
@@ -309,6 +309,13 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(BytePairs(vocabulary_of(path)))
 
 
+def in_slabs(batches: Iterator[pa.RecordBatch], name: str, size: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, so that what is made of them takes little memory at a time."""
+    for batch in batches:
+        for first, last in slabs(np.append(0, np.cumsum(size(batch[name]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))):
+            yield batch.slice(first, last - first)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns doc_id and ids: every whole text in the ids of a byte-level tokenizer file.
 
@@ -322,7 +329,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, round_trip: bool = False,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer_path)
-        for batch in batches:
+        for batch in in_slabs(batches, "text", pc.binary_length):
             ids, sizes = encoder(text.as_py() or "" for text in batch["text"])
             held = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
             decoded = {"text": vocabulary_of(tokenizer_path).texts(held)} if round_trip else {}
@@ -337,7 +344,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(tokenizer_path)
-        for batch in batches:
+        for batch in in_slabs(batches, "ids", pc.list_value_length):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": vocabulary.texts(batch["ids"])})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, DECODED)
