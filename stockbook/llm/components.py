@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockbook.llm.shared import stored
+from stockbook.llm.shared import Replaced
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -23,14 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     used: a node with very many links is reduced before it is shuffled, and
     its join can be split.
     """
-    held = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    version = Replaced(links.sparkSession)
+    held = version.store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = held.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     while state[0]:
         both = held.union(held.select("b", "a"))
         large = both.join(_least_neighbours(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = large.join(_least_neighbours(large), "a")
         tied = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        held = stored(tied.where("a <> b").distinct())
+        held = version.store(tied.where("a <> b").distinct())
         before, state = state, held.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

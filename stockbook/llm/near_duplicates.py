@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from stockbook.llm import chunks as ch
 from stockbook.llm.components import connected_components
 from stockbook.llm.hashing import WORD_BASE, Stretches, mix, whole_windows, word_hashes
-from stockbook.llm.shared import stored
+from stockbook.llm.shared import Replaced, stored
 
 PARITY_WORDS = 8
 PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
@@ -158,9 +158,17 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     held = sets.where(F.size("cells") > 0)
-    left, right = (held.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return held.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    # Bits that differ are at most the n-grams that differ, and similar sets have few of those.
+    differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY)
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    close = pairs.join(side("a", "n_shingles", *PARITY), "a").join(side("b", "n_shingles", *PARITY), "b").where(near).select("a", "b")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    alike = 100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)
+    return close.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(alike).select("a", "b")
 
 
 def near_duplicates(
@@ -189,30 +197,29 @@ def near_duplicates(
     replies = ch.answered(dealt.applyInArrow(lambda docs: _ask(docs, words, percent, chunks), ch.MESSAGE))
     sets = stored(dealt.cogroup(replies.groupBy("chunk")).applyInArrow(lambda docs, said: _candidates(docs, said, words, percent, chunks), SETS))
 
-    members = sets.select("doc_id", "n_shingles", *PARITY, F.explode("cells").alias("cell"))
-    links = None
+    # Only documents and their cells go from round to round, and only cells that still hold documents of different components.
+    version = Replaced(docs.sparkSession)
+    active = sets.select("doc_id", F.explode("cells").alias("cell"))
     labels = sets.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    links = None
     done, upto = 0, 1
     while True:
-        known = members.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "cell", "doc_id", "n_shingles", *PARITY, F.coalesce("component", "doc_id").alias("component")
+        known = active.withColumn("component", F.col("doc_id")) if links is None else active.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "cell", F.coalesce("component", "doc_id").alias("component")
         )
         split = known.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
         open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done)).select("cell")
-        active = stored(known.join(open_cells, "cell", "left_semi"))
-        if active.isEmpty():
+        known = version.store(known.join(open_cells, "cell", "left_semi"))
+        if known.isEmpty():
             break
         place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id"))
-        centres = active.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-        centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"), *(F.col(c).alias(f"{c}_a") for c in PARITY))
-        # Bits that differ are at most the n-grams that differ, and similar sets have few of those.
-        differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in PARITY)
-        near = (100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("n_shingles"))
-        pairs = centres.join(active, "cell").where((F.col("component_a") != F.col("component")) & near)
-        pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
+        centres = known.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
+        centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+        pairs = centres.join(known, "cell").where(F.col("component_a") != F.col("component")).select("a", F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
+        active = known.drop("component")
         done, upto = upto, upto * CENTRES_GROW
 
     component = F.when(F.col("doc_id") != ch.NO_ID, F.coalesce("component", "copy_of"))

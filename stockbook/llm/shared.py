@@ -27,3 +27,19 @@ def stored(df: DataFrame) -> DataFrame:
     folder = new_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class Replaced:
+    """A table that every round of a loop replaces; what this object wrote before is deleted then."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder = spark, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next version, which may read the last one, and return it as read from there."""
+        before, self.folder = self.folder, new_folder(self.spark)
+        df.write.parquet(self.folder)
+        if before:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return self.spark.read.schema(df.schema).parquet(self.folder)
