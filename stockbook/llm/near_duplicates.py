@@ -182,8 +182,9 @@ def near_duplicates(
     Returns one row per input row: doc_id, n_shingles (size of its set) and
     component_id (the smallest id that links reach, its own included).
 
-    In a group that shares a sketch cell, members are compared with one
-    centre first, then only members of different components with 7 further
+    Each document is compared with the smallest one that it shares a sketch
+    cell with.  In every group that shares a cell and is still split, members
+    are compared with one centre, then only members of different components with 7 further
     centres, 56 more, and so on until no two components are left or every
     member has been a centre.  A group of copies ends after the first round,
     and no possible link is skipped.
@@ -202,25 +203,29 @@ def near_duplicates(
     active = sets.select("doc_id", F.explode("cells").alias("cell"))
     labels = sets.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     links = None
-    done, upto = 0, 1
+    done, upto = 0, 0
     while True:
         known = active.withColumn("component", F.col("doc_id")) if links is None else active.join(labels, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "cell", F.coalesce("component", "doc_id").alias("component")
         )
         split = known.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done)).select("cell")
-        known = version.store(known.join(open_cells, "cell", "left_semi"))
+        open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done)).select("cell", "low")
+        known = version.store(known.join(open_cells, "cell"))
         if known.isEmpty():
             break
-        place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id"))
-        centres = known.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-        centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-        pairs = centres.join(known, "cell").where(F.col("component_a") != F.col("component")).select("a", F.col("doc_id").alias("b")).distinct()
+        if not upto:
+            # Most copies are settled by the smallest document that they share a cell with.
+            pairs = known.groupBy(F.col("doc_id").alias("b")).agg(F.min("low").alias("a")).where("a < b").select("a", "b")
+        else:
+            place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id"))
+            centres = known.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
+            centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+            pairs = centres.join(known, "cell").where(F.col("component_a") != F.col("component")).select("a", F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        active = known.drop("component")
-        done, upto = upto, upto * CENTRES_GROW
+        active = known.select("doc_id", "cell")
+        done, upto = upto, max(1, upto * CENTRES_GROW)
 
     component = F.when(F.col("doc_id") != ch.NO_ID, F.coalesce("component", "copy_of"))
     return sets.join(labels, F.col("copy_of") == F.col("node"), "left").select(
