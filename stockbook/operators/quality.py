@@ -119,6 +119,7 @@ def check_constraints(clean_sales: DataFrame, clean_moves: DataFrame, stores: Da
     return (
         _violations(clean_sales, "clean_transactions", "sale_quantity_nonzero", F.col("quantity") != 0, "transaction_id", F.col("drop_date"))
         .unionByName(_violations(clean_moves, "clean_inv_movements", "movement_type_allowed", t.isin(*MOVEMENT_TYPES), "movement_id", F.col("drop_date")))
+        .unionByName(_violations(clean_moves, "clean_inv_movements", "movement_quantity_nonzero", q != 0, "movement_id", F.col("drop_date")))
         .unionByName(_violations(clean_moves, "clean_inv_movements", "movement_sign", sign, "movement_id", F.col("drop_date")))
         .unionByName(
             _violations(stores, "dim_store", "store_type_allowed", F.col("store_type").isin(*STORE_TYPES), "store_id", F.lit(None).cast("date"))

@@ -236,6 +236,27 @@ def build_versions(classed: DataFrame, config: SCD2Config, batch: str = "snapsho
     return numbered.drop("__class_order")
 
 
+def carry_keys(versions: DataFrame, stored: DataFrame, config: SCD2Config) -> DataFrame:
+    """Give rebuilt versions the keys that a stored dimension gave them.
+
+    ``stored`` has ``start_snapshot``, the snapshot that opened each version.
+    A further snapshot can split a version or move its ends, but the version
+    that now holds the opening snapshot still has its values, so it keeps the
+    key and rows that refer to it stay right.  Other versions get keys above
+    the highest one, in the order in which the build numbers them.
+    """
+    key, kc = config.natural_key, config.key_column
+    old = stored.where(F.col(kc) != config.unknown_key).select(
+        F.col(key).alias("__old_nk"), F.col(kc).alias("__old_key"), F.col("start_snapshot").alias("__opened")
+    )
+    inside = (F.col("start_snapshot") <= F.col("__opened")) & (F.col("close_snapshot").isNull() | (F.col("__opened") < F.col("close_snapshot")))
+    matched = versions.join(old, (F.col(key) == F.col("__old_nk")) & inside, "left").drop("__old_nk", "__opened")
+    highest = stored.agg(F.greatest(F.max(kc), F.lit(0)).alias("__highest"))
+    new = global_position(matched.where(F.col("__old_key").isNull()), [kc], "__place").crossJoin(F.broadcast(highest))
+    new = new.withColumn(kc, (F.col("__highest") + F.col("__place")).cast("long")).select(*versions.columns)
+    return matched.where(F.col("__old_key").isNotNull()).withColumn(kc, F.col("__old_key")).select(*versions.columns).unionByName(new)
+
+
 def detect_changes(classed: DataFrame, sequence: DataFrame, config: SCD2Config, batch: str = "snapshot_date") -> DataFrame:
     """Change class of every key on either side of each snapshot:
     present rows with their class, plus one ``discontinued`` row in the
@@ -425,9 +446,14 @@ def build_history(
     batch: str = "snapshot_date",
     logged_at: Column | None = None,
     persist: bool = False,
+    stored: DataFrame | None = None,
 ) -> VersionedHistory:
     """Apply every snapshot in date order, in one plan.
 
+    The versions depend on the snapshots alone, not on the order in which
+    they arrived: to merge one that comes late, build over all of them and
+    pass the dimension as ``stored`` to keep its keys (see `carry_keys`).
+
     ``cleaned`` holds the cleaned rows of all snapshots (one per key and
     snapshot); ``snapshot_dates`` lists every snapshot that arrived, even
     one that cleaned to nothing (all its keys are then discontinued).
@@ -443,6 +469,8 @@ def build_history(
     if persist:
         classed = classed.persist(StorageLevel.MEMORY_AND_DISK)
     versions = build_versions(classed, config, batch)
+    if stored is not None:
+        versions = carry_keys(versions, stored, config)
     if persist:
         versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     tracked = list(config.tracked)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from stockbook.functions import normalise_sku as normalise_sku_col
 from stockbook.functions import parse_mixed_dates as parse_mixed_dates_col
-from stockbook.operators import analysis, cleaning, inventory, keys, quality, reports, scd2
+from stockbook.operators import analysis, cleaning, facts, inventory, keys, quality, reports, restatement, scd2, valuation
 from stockbook.operators.quality import run_log_rows
 from stockbook.plans.warehouse import Warehouse
+from stockbook.sources import landing
 from stockbook.sources.extracts import BATCH_COLUMN, read_extract
 from stockbook.sources.staging import stage_extract
 
@@ -443,6 +444,52 @@ def margin_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.margin_with_estimated_costs(w.margin_mart, w.fact_sales, w.products, w.cost_dimension)
 
 
+def value_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    start, end = w.bounds
+    return valuation.stock_valuation(w.ledger, w.history.versions, w.latest_snapshot(), w.products, start, end)
+
+
+# -- data that arrives late -------------------------------------------------------------------
+
+
+def missed_drop(spark: SparkSession, data_dir: str, missed: dt.date = dt.date(2026, 3, 10)) -> DataFrame:
+    """Load one drop after all others, and report how it restates each day it adds to."""
+    full = _wh(spark, data_dir)
+    late = F.col("drop_date") == F.lit(missed)
+    others = Warehouse(full.sales_raw.where(~late), full.moves_raw.where(~late), full.cost_raw, full.catalog, full.stores_raw, full.counts_raw)
+    passed = F.broadcast(full.gate.where("passed").select("drop_date"))
+    sales, moves = (raw.where(late).join(passed, "drop_date", "left_semi") for raw in (full.sales_raw, full.moves_raw))
+    costs = others.cost_dimension
+    added = facts.load_sales(sales, others.products, others.stores, costs, loaded_ids=others.fact_sales.select("transaction_id"))
+    added_moves = facts.load_movements(moves, others.products, others.stores, loaded_ids=others.ledger.select("movement_id"))
+    return restatement.backfill_effects(
+        others.fact_sales.select(*facts.SALE_COLUMNS), added.loaded.select(*facts.SALE_COLUMNS), added_moves.loaded, others.stores, others.products, costs
+    )
+
+
+def late_snapshot(spark: SparkSession, data_dir: str, late: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Merge one cost snapshot after all others, and report the costs that it corrects."""
+    w = _wh(spark, data_dir)
+    others = F.col("snapshot_date") != F.lit(late)
+    before = scd2.build_history(w.clean_costs.where(others), w.cost_raw.select("snapshot_date").where(others), persist=True)
+    return restatement.cost_restatement(before.versions, w.history.versions, w.fact_sales)
+
+
+def corrections_ignored(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return restatement.ignored_corrections(w.fact_sales, w.sales_raw)
+
+
+def values_of_wrong_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw value that doesn't fit the type of its column."""
+    out = None
+    for name in landing.READERS:
+        errors = landing.type_errors(landing.land_typed(read_extract(spark, data_dir, name), name), name, BATCH_COLUMN.get(name))
+        out = errors if out is None else out.unionByName(errors)
+    return out
+
+
 # -- the same answers in plain SQL (DuckDB dialect), over views named like the tables ---------
 
 STAGED_ROW_COUNTS_SQL = """

@@ -8,7 +8,9 @@ right, and a missing column arrives as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,6 +118,26 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Every file below a path, grouped by its first line; only these lines are read here."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, list[str]] = {}
+    for root in fs.globStatus(pattern) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().startswith(("_", ".")):
+                continue
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+            header = reader.readLine()
+            reader.close()
+            if header is not None:
+                found.setdefault(header, []).append(file.toString())
+    return found
+
+
 def read_csv_extract(
     spark: SparkSession,
     path: str,
@@ -123,42 +145,34 @@ def read_csv_extract(
     batch_column: str | None = None,
     batch_value: str | None = None,
 ) -> DataFrame:
-    """Read CSV extract files with a header, every column as text.
-
-    Columns are matched by header name.  ``line_no`` records file order:
-    files in name order, the splits of a file by byte offset, rows of a split
-    in read order (``split rank << 33 | row within split``).  The split table
-    is one row per file split, so ranking it is cheap.  ``batch_column`` is
-    filled with ``batch_value`` when the files carry no such column.
+    """Read CSV extract files, every column as text, matched by header name.
+
+    Each file has its own header: files with the same one are read together,
+    so the order of columns may differ from file to file.  Values may hold
+    commas, quotes and line breaks.  ``line_no`` keeps the order of rows, files
+    in name order.  ``batch_column`` gets ``batch_value``, else the date in the
+    file's path, when the files carry no such column.  An empty file has no
+    rows; with no files there is nothing to read and the result is empty.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_name").alias("__file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("__row"),
+    text = T.StructType([f if f.name in (batch_column, "line_no") else T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    groups = _files_by_header(spark, path)
+    places = {name: i for i, name in enumerate(sorted(f for files in groups.values() for f in files))}
+    order = F.broadcast(spark.createDataFrame([*places.items()], "__path string, __place long"))
+    out = spark.createDataFrame([], text)
+    for header, files in groups.items():
+        names = next(csv.reader([header.lstrip("\ufeff")]))
+        held = spark.read.schema(T.StructType([T.StructField(n, T.StringType(), True) for n in names]))
+        rows = held.csv(files, header=True, multiLine=True, escape='"', enforceSchema=True).select(
+            "*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("__row")
         )
-    )
-    splits = raw.select("__file", "__block").distinct()
-    ranked = splits.withColumn(
-        "__split", F.row_number().over(Window.orderBy("__file", "__block")).cast("long")
-    )
-    ordered = raw.join(F.broadcast(ranked), ["__file", "__block"]).withColumn(
-        "__ordinal", F.shiftleft(F.col("__split"), 33) + F.col("__row")
-    )
-    text_schema = T.StructType(
-        [
-            f if f.name in ("drop_date", "line_no", "snapshot_date") else T.StructField(f.name, T.StringType(), True)
-            for f in schema.fields
-        ]
-    )
-    defaults: dict[str, Column] = {"line_no": F.col("__ordinal")}
-    if batch_column is not None and batch_value is not None:
-        defaults[batch_column] = F.lit(batch_value).cast("date")
-    return conform_to_schema(ordered, text_schema, defaults)
+        # Spark and the file system spell the scheme of a local path differently.
+        rows = rows.join(order, F.regexp_replace("__file", "^file:/+", "file:/") == F.regexp_replace("__path", "^file:/+", "file:/"))
+        defaults: dict[str, Column] = {"line_no": F.shiftleft("__place", 33) + F.col("__row")}
+        if batch_column is not None:
+            dated = F.regexp_extract("__file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^0-9]", 1)
+            defaults[batch_column] = (F.lit(batch_value) if batch_value is not None else dated).try_cast("date")
+        out = out.unionByName(conform_to_schema(rows, text, defaults))
+    return out
 
 
 def read_json_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
