@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +21,7 @@ from stockbook.llm.components import connected_components
 from stockbook.llm.hashing import WORD_BASE, Stretches, mix, whole_windows, word_hashes
 from stockbook.llm.shared import Replaced, stored
 
-PARITY_WORDS = 8
+PARITY_WORDS, EARLY_WORDS = 8, 3
 PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
 SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
@@ -155,6 +155,12 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
     )
 
 
+def may_be_similar(parity: list[str], left: str, right: str, percent: int) -> Column:
+    """Bits that differ are at most the n-grams that differ, and similar sets have few of those."""
+    differ = sum(F.bit_count(F.col(f"{c}{left}").bitwiseXOR(F.col(f"{c}{right}"))) for c in parity)
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"n_shingles{left}") + F.col(f"n_shingles{right}"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     held = sets.where(F.size("cells") > 0)
@@ -162,9 +168,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def side(name: str, *columns: str) -> DataFrame:
         return held.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    # Bits that differ are at most the n-grams that differ, and similar sets have few of those.
-    differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY)
-    near = (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    near = may_be_similar(PARITY, "_a", "_b", percent)
     close = pairs.join(side("a", "n_shingles", *PARITY), "a").join(side("b", "n_shingles", *PARITY), "b").where(near).select("a", "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = 100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)
@@ -217,10 +221,14 @@ def near_duplicates(
             # Most copies are settled by the smallest document that they share a cell with.
             pairs = known.groupBy(F.col("doc_id").alias("b")).agg(F.min("low").alias("a")).where("a < b").select("a", "b")
         else:
-            place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id"))
-            centres = known.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-            centres = centres.select("cell", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-            pairs = centres.join(known, "cell").where(F.col("component_a") != F.col("component")).select("a", F.col("doc_id").alias("b")).distinct()
+            # A part of the parity bits rules out most pairs before they are made.
+            sketched = known.join(sets.where(F.size("cells") > 0).select("doc_id", "n_shingles", *PARITY[:EARLY_WORDS]), "doc_id")
+            place = F.dense_rank().over(Window.partitionBy("cell").orderBy("doc_id"))
+            centres = sketched.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
+            centres = centres.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n_shingles", *PARITY[:EARLY_WORDS])))
+            near = may_be_similar(PARITY[:EARLY_WORDS], "", "_a", percent)
+            pairs = centres.join(sketched, "cell").where((F.col("component_a") != F.col("component")) & near)
+            pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
