@@ -55,7 +55,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: str, load: Callable[[DataFrame, DataFrame | None], facts.LoadResult]) -> None:
+def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: str, load: Callable[[DataFrame, DataFrame | None], facts.LoadResult], gate: DataFrame | None = None) -> None:
     """Load a batch's rows, but for ids already in the fact or rejected from the same drop by an earlier batch.
 
     Only the first copy of an id in a drop can load, so a copy that follows a
@@ -70,9 +70,17 @@ def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: s
         same = F.col("drop_date").eqNullSafe(F.col("_drop")) & F.col(id_column).eqNullSafe(F.col("_id"))
         again = batch.join(seen, same, "left_semi").select("drop_date", "line_no", id_column, F.lit("duplicate").alias("reason"))
         batch = batch.join(seen, same, "left_anti")
+    stopped = None
+    if gate is not None:
+        failed = gate.where(~F.col("passed")).select("drop_date")
+        stopped = batch.join(failed, "drop_date", "left_semi").select("drop_date", "line_no", id_column, F.lit("drop_stopped").alias("reason"))
+        batch = batch.join(failed, "drop_date", "left_anti")
     result = load(batch, None if loaded is None else loaded.select(id_column))
     _write_batch(result.loaded, paths.output, batch_id)
-    _write_batch(result.rejects if again is None else result.rejects.unionByName(again), paths.rejects, batch_id)
+    rejects = result.rejects
+    for more in (again, stopped):
+        rejects = rejects if more is None else rejects.unionByName(more)
+    _write_batch(rejects, paths.rejects, batch_id)
 
 
 def _stream(spark: SparkSession, paths: IngestPaths, schema: T.StructType, fmt: str, handler: Callable[[DataFrame, int], None], options: dict | None):
@@ -100,9 +108,13 @@ def ingest_sales(
     versions: DataFrame,
     fmt: str = "parquet",
     options: dict | None = None,
+    gate: DataFrame | None = None,
 ):
     """Load every arrived sales file once into the sales fact.
 
+    ``gate`` (drop_date, passed) names drops that must not load; their rows
+    go to the rejects.
+
     ``versions`` is the cost dimension to stamp with; with the bookkeeping
     columns of a full history build, each sale sees the versions merged up
     to its drop.
@@ -113,7 +125,7 @@ def ingest_sales(
             result = facts.load_sales(rows, products, stores, versions, loaded_ids=ids)
             return facts.LoadResult(result.loaded.select(*facts.SALE_COLUMNS), result.rejects)
 
-        _load_once(batch, batch_id, paths, "transaction_id", load)
+        _load_once(batch, batch_id, paths, "transaction_id", load, gate)
 
     return _stream(spark, paths, SALE_EXTRACT, fmt, handle, options)
 
@@ -125,12 +137,14 @@ def ingest_movements(
     stores: DataFrame,
     fmt: str = "parquet",
     options: dict | None = None,
+    gate: DataFrame | None = None,
 ):
     """Load every arrived movement file once into the ledger; rows that
-    break ledger rules go to the rejects with a reason."""
+    break ledger rules, and rows of drops that ``gate`` stops, go to the
+    rejects with a reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _load_once(batch, batch_id, paths, "movement_id", lambda rows, ids: facts.load_movements(rows, products, stores, loaded_ids=ids))
+        _load_once(batch, batch_id, paths, "movement_id", lambda rows, ids: facts.load_movements(rows, products, stores, loaded_ids=ids), gate)
 
     return _stream(spark, paths, STOCK_MOVES, fmt, handle, options)
 

@@ -23,3 +23,12 @@ def test_a_copy_after_a_rejected_one_is_a_duplicate(spark, tmp_path):
     assert sorted(r.movement_id for r in read_batches(spark, paths.output).collect()) == ["m2", "m3"]
     rejects = {r.line_no: r.reason for r in read_batches(spark, paths.rejects).collect()}
     assert rejects == {1: "bad_sign", 3: "missing_field", 4: "duplicate", 5: "duplicate", 7: "duplicate"}
+
+
+def test_a_drop_that_the_gate_stops_loads_nothing(spark, tmp_path):
+    paths = IngestPaths(*(str(tmp_path / name) for name in ("source", "output", "rejects", "checkpoint")))
+    products, stores = spark.createDataFrame([("A",)], "sku string"), spark.createDataFrame([("W",)], "store_id string")
+    spark.createDataFrame([_move("m1", "5", 1)], STOCK_MOVES).write.parquet(paths.source)
+    ingest_movements(spark, paths, products, stores, gate=spark.createDataFrame([(DROP, False)], "drop_date date, passed boolean"))
+    assert read_batches(spark, paths.output).collect() == []
+    assert [(r.line_no, r.reason) for r in read_batches(spark, paths.rejects).collect()] == [(1, "drop_stopped")]
