@@ -188,10 +188,10 @@ def near_duplicates(
 
     Each document is compared with the smallest one that it shares a sketch
     cell with.  In every group that shares a cell and is still split, members
-    are compared with one centre, then only members of different components with 7 further
-    centres, 56 more, and so on until no two components are left or every
-    member has been a centre.  A group of copies ends after the first round,
-    and no possible link is skipped.
+    are compared with one centre, then only members of different components
+    with 7 further centres, 56 more, and so on until no two components are
+    left or every member has been a centre.  Most groups of copies end after
+    the first round, and no possible link is skipped.
 
     Null and empty texts have an empty set and link with nothing.  Rows that
     share an id are one document for links.  A row without an id links with
