@@ -10,6 +10,8 @@ Documents that share a cell are compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +23,9 @@ from stockbook.llm.components import connected_components
 from stockbook.llm.hashing import WORD_BASE, Stretches, mix, whole_windows, word_hashes
 from stockbook.llm.shared import Replaced, stored
 
-PARITY_WORDS, EARLY_WORDS = 8, 3
+PARITY_WORDS, FOLDED_WORDS = 8, 3
 PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
+FOLDED = [f"folded_{i}" for i in range(FOLDED_WORDS)]
 SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 CENTRES_GROW = 8
@@ -155,6 +158,11 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
     )
 
 
+def folded_parity() -> list[Column]:
+    """The parity words XORed into fewer ones: still no more bits differ than n-grams do, and every n-gram counts."""
+    return [reduce(Column.bitwiseXOR, map(F.col, PARITY[i::FOLDED_WORDS])).alias(name) for i, name in enumerate(FOLDED)]
+
+
 def may_be_similar(parity: list[str], left: str, right: str, percent: int) -> Column:
     """Bits that differ are at most the n-grams that differ, and similar sets have few of those."""
     differ = sum(F.bit_count(F.col(f"{c}{left}").bitwiseXOR(F.col(f"{c}{right}"))) for c in parity)
@@ -221,12 +229,12 @@ def near_duplicates(
             # Most copies are settled by the smallest document that they share a cell with.
             pairs = known.groupBy(F.col("doc_id").alias("b")).agg(F.min("low").alias("a")).where("a < b").select("a", "b")
         else:
-            # A part of the parity bits rules out most pairs before they are made.
-            sketched = known.join(sets.where(F.size("cells") > 0).select("doc_id", "n_shingles", *PARITY[:EARLY_WORDS]), "doc_id")
+            # Folded parity bits rule out most pairs before they are made.
+            sketched = known.join(sets.where(F.size("cells") > 0).select("doc_id", "n_shingles", *folded_parity()), "doc_id")
             place = F.dense_rank().over(Window.partitionBy("cell").orderBy("doc_id"))
             centres = sketched.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-            centres = centres.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n_shingles", *PARITY[:EARLY_WORDS])))
-            near = may_be_similar(PARITY[:EARLY_WORDS], "", "_a", percent)
+            centres = centres.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n_shingles", *FOLDED)))
+            near = may_be_similar(FOLDED, "", "_a", percent)
             pairs = centres.join(sketched, "cell").where((F.col("component_a") != F.col("component")) & near)
             pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
