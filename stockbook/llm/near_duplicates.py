@@ -28,7 +28,7 @@ PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
 FOLDED = [f"folded_{i}" for i in range(FOLDED_WORDS)]
 SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
-CENTRES_GROW = 8
+CENTRES_GROW = 32
 
 
 def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +197,7 @@ def near_duplicates(
     Each document is compared with the smallest one that it shares a sketch
     cell with.  In every group that shares a cell and is still split, members
     are compared with one centre, then only members of different components
-    with 7 further centres, 56 more, and so on until no two components are
+    with 31 further centres, 992 more, and so on until no two components are
     left or every member has been a centre.  Most groups of copies end after
     the first round, and no possible link is skipped.
 
@@ -238,8 +238,9 @@ def near_duplicates(
             pairs = centres.join(sketched, "cell").where((F.col("component_a") != F.col("component")) & near)
             pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(links)
         active = known.select("doc_id", "cell")
         done, upto = upto, max(1, upto * CENTRES_GROW)
 
