@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockbook.functions import normalise_sku as normalise_sku_col
 from stockbook.functions import parse_mixed_dates as parse_mixed_dates_col
-from stockbook.operators import analysis, cleaning, facts, inventory, keys, quality, reports, restatement, scd2, valuation
+from stockbook.operators import analysis, cleaning, facts, fifo, forecast, inventory, keys, quality, reports, restatement, scd2, valuation, variance_causes
 from stockbook.operators.quality import run_log_rows
 from stockbook.plans.warehouse import Warehouse
 from stockbook.sources import landing
@@ -450,6 +450,23 @@ def value_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.stock_valuation(w.ledger, w.history.versions, w.latest_snapshot(), w.products, start, end)
 
 
+def fifo_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return fifo.fifo_cost_of_sales(w.ledger, w.products, w.cost_dimension)
+
+
+def causes_of_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock differences, with what rejected movements and unbooked sales explain of each."""
+    w = _wh(spark, data_dir)
+    rejected = variance_causes.rejected_units(w.moves_raw, w.ledger)
+    unbooked = variance_causes.unbooked_units(w.fact_sales, w.moves_raw, w.stores_raw)
+    return variance_causes.variance_causes(w.reconciliation(), rejected, unbooked)
+
+
+def forecast_of_demand(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 4, 2)) -> DataFrame:
+    return forecast.demand_forecast(_wh(spark, data_dir).fact_sales, cutoff)
+
+
 # -- data that arrives late -------------------------------------------------------------------
 
 
