@@ -49,36 +49,49 @@ def drop_recurring_lines(
     contents = stored(uses.groupBy("content", "varied").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
 
     same = contents.where(F.col("n") >= min_copies).select("content", F.col("doc_id").alias("first"))
-    alike = _first_with_fields(_templates(known, contents.where("varied"), similarity), uses, min_docs)
+    alike = _first_with_fields(stored(_templates(known, contents.where("varied"), similarity)), uses, min_docs)
     first = same.union(alike).groupBy("content").agg(F.min("first").alias("first"))
-    gone = uses.join(first, "content").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("content").alias("gone"))
-    unknown = rows.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<long>"))
-    return _kept(known.join(gone, "doc_id", "left").unionByName(unknown))
+    gone = uses.join(first, "content").where("doc_id > first").select("doc_id", "content")
+    return _kept(rows, gone)
 
 
 def _templates(docs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """Every content with the templates it may have: hashes of its leaf and its fixed tokens."""
+    """Every content with the templates it may share with others: hashes of its leaf and its fixed tokens."""
     # One document of each content shows its tokens.
-    shown = contents.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("content", "n"))).alias("shown"))
-    held = _lines(docs.join(shown, "doc_id"), F.col("shown")).withColumn("n", F.element_at("shown", F.col("content"))).where("n is not null")
+    held = _lines(docs).join(contents.drop("varied"), ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
     tokens = F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
-    held = held.select("doc_id", "leaf", "content", "n", "leading", tokens.alias("tokens")).dropDuplicates(["content"])
+    held = held.select("doc_id", "leaf", "content", "n", "leading", tokens.alias("tokens"))
     size = F.size("tokens")
     fields = F.greatest(F.lit(1), F.floor(F.round(size * (1 - similarity), 6))).cast("int")
-    whole = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
     free = F.slice("tokens", F.col("leading") + 1, size)
-    held = stored(held.select("doc_id", "leaf", "content", "n", fields.alias("fields"), whole.alias("whole"), free.alias("free")))
-    tokens = held.withColumn("token", F.explode("free")).drop("free")
-    single = tokens.select("doc_id", "content", "n", F.xxhash64("leaf", F.col("whole").bitwiseXOR(F.col("token"))).alias("template"))
+    held = held.select("doc_id", "leaf", "content", "n", fields.alias("fields"), _together("tokens").alias("whole"), free.alias("free"))
+    # The lines of a leaf lie together, so that their tokens are mostly counted before they are shuffled.
+    held = stored(held.repartitionByRange("leaf", "content"))
 
-    several = tokens.where("fields > 1")
+    several = held.where("fields > 1").select("leaf", "content", "n", F.explode("free").alias("token"))
     common = several.groupBy("leaf", "token").agg(F.sum("n").alias("uses"))
-    ranked = several.select("leaf", "content", "token").join(common, ["leaf", "token"]).groupBy("content").agg(F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ranked"))
+    ranked = several.drop("n").join(common, ["leaf", "token"]).groupBy("content").agg(F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ranked"))
     ranked = ranked.join(held.drop("free"), "content")
     least = F.get("ranked", F.col("fields"))["uses"]
     rare = F.filter(F.slice("ranked", F.lit(1), F.col("fields")), lambda t: F.coalesce(t["uses"] < least, F.lit(True)))
     fixed = F.aggregate(rare, F.col("whole"), lambda a, t: a.bitwiseXOR(t["token"]))
-    return single.union(ranked.select("doc_id", "content", "n", F.xxhash64("leaf", fixed))).union(_near_majority(held))
+    ranked = ranked.select("doc_id", "content", "n", F.xxhash64("leaf", fixed).alias("template"))
+    return _single_fields(held).union(ranked).union(_near_majority(held))
+
+
+def _single_fields(held: DataFrame) -> DataFrame:
+    """Templates with one field, from lines that are equal outside the stretch of tokens that holds it."""
+    step = F.ceil(F.sqrt(F.size("free"))).cast("int")
+    stretches = F.transform(F.sequence(F.lit(1), F.size("free"), step), lambda at: F.slice("free", at, step))
+    cut = held.where(F.size("free") > 0).select("doc_id", "leaf", "content", "n", "whole", F.posexplode(stretches).alias("at", "stretch"))
+    cut = cut.withColumn("around", F.xxhash64("leaf", "at", F.col("whole").bitwiseXOR(_together("stretch"))))
+    shared = cut.groupBy("around").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
+    tokens = cut.join(shared, "around", "left_semi").withColumn("token", F.explode("stretch"))
+    return tokens.select("doc_id", "content", "n", F.xxhash64("leaf", F.col("whole").bitwiseXOR(F.col("token"))).alias("template"))
+
+
+def _together(tokens: str) -> Column:
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
 def _near_majority(held: DataFrame) -> DataFrame:
@@ -106,9 +119,9 @@ def _first_with_fields(templates: DataFrame, uses: DataFrame, min_docs: int) ->
     return settled.union(members.join(enough, "template", "left_semi").select("content", "first"))
 
 
-def _lines(docs: DataFrame, *more: Column) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     """The lines that can recur, with their leaf in the tree and a hash of their content."""
-    lines = docs.select("doc_id", *more, F.explode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line")).withColumn("line", F.trim("line"))
+    lines = docs.select("doc_id", F.explode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line")).withColumn("line", F.trim("line"))
     spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
     # The last of three tokens may be a field, so it does not lead; shorter lines lead in full.
     lines = lines.withColumn("spaces", spaces).where("line <> ''")
@@ -117,20 +130,16 @@ def _lines(docs: DataFrame, *more: Column) -> DataFrame:
     return lines.withColumns({"leaf": leaf, "content": F.xxhash64("line")})
 
 
-def _content(line: Column) -> Column:
-    return F.xxhash64(F.trim(F.regexp_replace(line, "[0-9]+", "0")))
-
+def _kept(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Drop the lines with the contents `gone` (doc_id, content) from each document."""
+    # Rows that share an id are told apart by their text.
+    docs = docs.withColumn("copy", F.xxhash64("text"))
+    places = docs.where("doc_id is not null").select("doc_id", "copy", F.posexplode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("place", "line"))
+    places = places.select("doc_id", "copy", "place", F.xxhash64(F.trim("line")).alias("content")).join(gone, ["doc_id", "content"], "left_semi")
+    dropped = places.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("place")).alias("dropped"))
 
-def _kept(docs: DataFrame) -> DataFrame:
-    """Apply the contents to drop to the lines of each document."""
     lines = F.coalesce(F.split("text", "\n"), F.array().cast("array<string>"))
-    split = docs.select("doc_id", "text", "gone", lines.alias("lines"))
-    drop = F.when(F.col("gone").isNull(), F.array().cast("array<int>")).otherwise(
-        F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.array_contains("gone", _content(F.get("lines", i))))
-    )
-    kept = F.when(F.size("dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.filter("lines", lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    )
-    return split.withColumn("dropped", drop).select(
-        "doc_id", F.size("lines").cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped"), kept.alias("kept_text"), "dropped"
-    )
+    split = docs.join(dropped, ["doc_id", "copy"], "left").withColumns({"lines": lines, "dropped": F.coalesce("dropped", F.array().cast("array<int>"))})
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    kept = F.when(F.size("dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n"))
+    return split.select("doc_id", F.size("lines").cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped"), kept.alias("kept_text"), "dropped")
