@@ -22,7 +22,7 @@ from stockbook.operators.quality import run_log_rows
 from stockbook.plans.warehouse import Warehouse
 from stockbook.sources import landing
 from stockbook.sources.extracts import BATCH_COLUMN, read_extract
-from stockbook.sources.staging import stage_extract
+from stockbook.sources.staging import Staging, scratch_folder
 
 RECONCILE_WINDOW = (dt.date(2026, 4, 28), dt.date(2026, 4, 30))
 STOCK_ON_HAND_DATE = dt.date(2026, 4, 30)
@@ -36,11 +36,12 @@ def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def staged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows landed in staging per extract and batch (drop or snapshot)."""
-    out = None
+    """Land every extract in new staging tables and count their rows per batch (drop or snapshot)."""
+    out, staging = None, Staging(spark, scratch_folder(spark))
     for name in ("sale_extract", "stock_moves", "cost_extract", "stock_counts", "product_catalog", "store_master"):
-        staged = stage_extract(read_extract(spark, data_dir, name), loaded_at=dt.datetime.now())
         batch_col = BATCH_COLUMN.get(name)
+        staging.land(name, read_extract(spark, data_dir, name), dt.datetime.now(), batch_col)
+        staged = staging.read(name, batch_col)
         batch = F.date_format(batch_col, "yyyy-MM-dd") if batch_col else F.lit(None).cast("string")
         counts = staged.groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "batch", "rows"
