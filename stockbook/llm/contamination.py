@@ -34,11 +34,14 @@ class Seeds(NamedTuple):
     sizes: np.ndarray
 
 
-def seeds_of(ids: list[int], texts: list[str], least: int) -> Seeds:
+def seeds_of(ids: list[int], texts: list[str], least: int, whole: bool = False) -> Seeds:
+    """The runs of `least` words of the texts; with `whole`, only those that are a whole text."""
     words, offsets = word_hashes(pa.array(texts, pa.string()), lower=True)
     sizes = np.diff(offsets)
     at = np.flatnonzero(whole_windows(offsets, least))
     items = np.searchsorted(offsets, at, side="right") - 1
+    if whole:
+        at, items = at[sizes[items] == least], items[sizes[items] == least]
     hashes = Stretches(words, WORD_BASE).rolling(least)[at]
     order = np.argsort(hashes, kind="stable")
     return Seeds(hashes[order], items[order], (at - offsets[items])[order], np.array(ids, dtype=np.int64), sizes)
@@ -109,17 +112,20 @@ def benchmark_matches(
     text (or one text), each compared with all documents, so its size is not
     limited.
 
-    Null, empty and shorter texts match nothing.  Rows without an id or with
+    A benchmark text of fewer than `least` words is found where a document
+    holds it as a whole.  Null and empty texts match nothing.  Rows without an id or with
     a repeated one are compared like others.  Other columns are ignored.
     """
     held = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = docs.sparkSession.createDataFrame([], FOUND)
     for ids, texts in _item_blocks(benchmark, block_bytes):
-        seeds = docs.sparkSession.sparkContext.broadcast(seeds_of(ids, texts, least))
+        by_size = {n: seeds_of(ids, texts, n, whole=n < least) for n in range(1, least + 1)}
+        seeds = docs.sparkSession.sparkContext.broadcast({n: s for n, s in by_size.items() if len(s.hashes)})
 
         def match(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _covered_items(batch, seeds.value, least, coverage)
+                for size, held in seeds.value.items():
+                    yield _covered_items(batch, held, size, coverage)
 
         found = found.union(held.mapInArrow(match, FOUND))
     return found

@@ -113,8 +113,8 @@ def mix_sources(
         .where((F.col("pass") <= F.col("reads")) | (F.col("before") < (F.col("reads") - F.col("pass") + 1) * F.col("all")))
     )
     place = (F.col("pass") - 1 + (F.col("rank") - 0.5) / F.col("blocks")) / F.greatest("reads", F.lit(1.0))
-    planned = planned.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("pass", place.alias("place")))).alias("_reads"))
-    planned = planned.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "_reads")
-    joined = docs.drop(out).withColumn("_at", F.struct(F.col(source_col).cast("string").alias("source"), block.alias("block")))
-    joined = joined.join(planned, F.col("_at.source").eqNullSafe(F.col("_source")) & (F.col("_at.block") == F.col("_block")))
-    return joined.withColumn(out, F.explode("_reads")).drop("_at", "_source", "_block", "_reads")
+    planned = planned.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("pass", place.alias("place")))).alias("reads"))
+    # The documents travel as one column, so that none of theirs can clash with the plan's.
+    held = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.drop(out).columns)).alias("doc"), F.col(source_col).cast("string").alias("from"), block.alias("at"))
+    joined = held.join(planned, F.col("from").eqNullSafe(F.col("source")) & (F.col("at") == F.col("block")))
+    return joined.select("doc.*", F.explode("reads").alias(out))

@@ -71,7 +71,11 @@ def _measured(texts: pa.Array) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text", name: str = "statistics") -> DataFrame:
-    """Append an array of text statistics, in the order of STATISTICS; null texts count as empty."""
+    """Append an array of text statistics, in the order of STATISTICS; null texts count as empty.
+
+    A column of the same name is replaced.
+    """
+    docs = docs.drop(name)
     schema = docs.withColumn(name, F.array(F.lit(0.0))).schema
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

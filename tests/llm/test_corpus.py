@@ -237,3 +237,21 @@ def test_empty_tables(spark, no_docs):
     found = [remove_repeated_passages(no_docs), remove_repeated_bytes(no_docs), near_duplicates(no_docs), read_tokens(spark, folder), drop_recurring_lines(no_docs)]
     found += [mix_sources(no_docs), benchmark_matches(no_docs, bench), find_secrets(no_docs), with_statistics(no_docs), nearest_by_product(vectors, F.lit(True))]
     assert [df.count() for df in found] == [0] * len(found)
+
+
+def test_columns_that_clash_with_working_names_are_kept(spark):
+    rows = [(i, f"some words {i}", "ab"[i % 2], i, i, i, i, i, i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source int, _at int, reads int, block int, doc int, `from` int")
+    mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "mix"]
+    assert sorted(tuple(r)[:-1] for r in mixed.collect()) == rows
+    measured = with_statistics(docs.withColumn("statistics", F.lit("old")))
+    assert measured.columns == [*docs.columns, "statistics"] and len(measured.first().statistics) > 1
+
+
+def test_short_benchmark_texts_are_found_whole(spark):
+    # Benchmark items made up for this test.
+    benchmark = spark.createDataFrame([(1, "Why is water wet"), (2, "Pi"), (3, ""), (4, None), (5, "one two three four five six")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "asked why is water wet today"), (2, "why is water very wet"), (3, "pi pi pi"), (4, None), (5, ""), (6, "one two three four five six")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.coverage) for r in benchmark_matches(docs, benchmark).collect())
+    assert got == [(1, 1, 1.0), (3, 2, 1.0), (6, 5, 1.0)]
