@@ -30,3 +30,10 @@ def test_cleaning_leaves_rows_where_they_are(spark):
     clean = clean_inv_movements(_moves(spark))
     assert sorted((r.movement_id, r.quantity) for r in clean.collect()) == [("mended", 0), ("mended", 5), ("once", 1), ("twice", 2)]
     assert "REPARTITION_BY_COL" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loaded_ids_are_not_loaded_again(spark):
+    products, stores = spark.createDataFrame([("A1",)], "sku string"), spark.createDataFrame([("W1",)], "store_id string")
+    load = load_movements(_moves(spark), products, stores, loaded_ids=spark.createDataFrame([("once",)], "movement_id string"))
+    assert sorted((r.movement_id, r.quantity) for r in load.loaded.collect()) == [("mended", 5), ("twice", 2)]
+    assert ("once", "duplicate") in [(r.movement_id, r.reason) for r in load.rejects.collect()]
