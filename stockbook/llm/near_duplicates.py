@@ -10,8 +10,6 @@ Documents that share a cell are compared exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,33 +21,43 @@ from stockbook.llm.components import connected_components
 from stockbook.llm.hashing import WORD_BASE, Stretches, mix, whole_windows, word_hashes
 from stockbook.llm.shared import Replaced, stored
 
-PARITY_WORDS, FOLDED_WORDS = 8, 3
+PARITY_WORDS = 8
 PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
-FOLDED = [f"folded_{i}" for i in range(FOLDED_WORDS)]
 SETS = "doc_id long, n_shingles long, copy_of long, cells array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 CENTRES_GROW = 32
+DEALS, LARGE = 4, 64
+
+
+def most_differences(sizes: np.ndarray, tops: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams at most are in only one of two similar sets: one of the given size, one no larger than the top."""
+    return (sizes + np.minimum(tops, 100 * sizes // percent)) * (100 - percent) // (100 + percent)
 
 
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each band, the cells of its sketches, and how many of them may be empty.
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last size of each band, the cells of its sketches, and how many n-grams a cell needs to count.
 
-    Similar sets lie in one band or in neighbouring ones.  With d differences,
-    d + 1 + e cells have e + 1 equal ones, so one that holds something is
-    among them unless both sketches have more than e empty cells.
+    Similar sets lie in one band or in neighbouring ones.  A cell with a
+    single n-gram would tie all documents that use a common phrase, so large
+    sets join on cells of two n-grams or more.  Cells are added until nearly
+    every set has more good cells than a similar one can change.
     """
     firsts = [1]
     while firsts[-1] <= largest or len(firsts) < 4:
         firsts.append(max(firsts[-1] + 1, -(-100 * firsts[-1] // percent)))
     firsts.append(max(firsts[-1] + 1, -(-100 * firsts[-1] // percent)))
     sizes = np.array(firsts, dtype=np.int64)
-    differences = 2 * (sizes[1:] - 1) * (100 - percent) // (100 + percent)
-    smallest, empty = np.append(1, sizes[:-2]), np.zeros(len(differences), dtype=np.int64)
-    for _ in range(3):  # room for twice the usual deviation from the mean of the band's smallest sets
-        cells = differences + 1 + empty
-        mean = cells * np.exp(-smallest / cells)
-        empty = np.where(differences > 0, np.ceil(mean + 2 * np.sqrt(mean)), 0).astype(np.int64)
-    return sizes[:-1], differences + 1 + empty, empty
+    tops, lows = sizes[1:] - 1, np.append(1, sizes[:-2])
+    fewest = np.where(lows >= LARGE, 2, 1)
+    within = lows + (tops - lows) * np.arange(9)[:, None] // 8
+    differences = most_differences(within, tops, percent)
+    cells = differences.max(axis=0) + 1
+    for _ in range(5):  # room for twice the usual deviation from the mean
+        load = within / cells
+        poor = cells * np.exp(-load) * np.where(fewest > 1, 1 + load, 1)
+        needed = np.ceil(differences + 1 + poor + 2 * np.sqrt(poor)).max(axis=0).astype(np.int64)
+        cells = np.where(differences.max(axis=0) > 0, needed, 1)
+    return sizes[:-1], tops, cells, fewest
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -64,46 +72,54 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def _cells(elements: np.ndarray, owners: np.ndarray, cells: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sketches one after the other: each cell's parity word, whether it holds anything, and where each sketch begins."""
+    """The sketches one after the other: each cell's parity word, how many elements it holds, and where each sketch begins."""
     begins = np.append(0, np.cumsum(cells))
     slots = begins[owners] + (mix(elements ^ salt) % cells[owners].astype(np.uint64)).astype(np.int64)
     words = np.zeros(begins[-1], dtype=np.uint64)
     np.bitwise_xor.at(words, slots, elements)
-    filled = np.zeros(begins[-1], dtype=bool)
-    filled[slots] = True
-    return words, filled, begins
+    return words, np.bincount(slots, minlength=begins[-1]), begins
 
 
 def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two similar sets share at least one, and the set each key belongs to.
 
-    Empty cells say too little to join on.  A set with too many of them is
-    dealt into cells once more for each, so that sets which are equal there
-    still share a key.
+    Cells that hold next to nothing say too little to join on.  A set with
+    too many of them is dealt into cells anew: two similar sets either share
+    a good cell or are both dealt again.  Sets that fail in all deals, which
+    happens at low percentages only, get keys for every poor cell, so that
+    sets which are equal there still share one.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     used = np.flatnonzero(sizes)
     if not len(used):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    firsts, band_cells, may_be_empty = size_bands(percent, int(sizes.max()))
-    elements, owners = np.concatenate([sets[i] for i in used]), np.repeat(np.arange(len(used)), sizes[used])
-    begins = np.append(0, np.cumsum(sizes[used]))
+    firsts, tops, band_cells, fewest = size_bands(percent, int(sizes.max()))
     own_band = np.searchsorted(firsts, sizes[used], side="right") - 1
     keys, of = [], []
-    for band in (own_band, own_band + 1):
-        cells = band_cells[band]
-        words, filled, starts = _cells(elements, owners, cells, SALTS[0])
-        owner = np.repeat(np.arange(len(used)), cells)
-        place = mix((band[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(len(words)) - starts[owner]).astype(np.uint64))
-        keys.append(mix(words + place)[filled])
-        of.append(used[owner[filled]])
-        blank = np.flatnonzero(~filled)
-        crowded = np.bincount(owner[blank], minlength=len(used)) > may_be_empty[band]
-        for slot in blank[crowded[owner[blank]]]:
-            i = owner[slot]
-            again, _, _ = _cells(elements[begins[i] : begins[i + 1]], np.zeros(begins[i + 1] - begins[i], np.int64), cells[i : i + 1], SALTS[1])
-            keys.append(mix(again + mix(place[slot] + np.arange(1, len(again) + 1, dtype=np.uint64))))
-            of.append(np.full(len(again), used[i]))
+    for step in (0, 1):
+        left, band = used, own_band + step
+        elements, owners = np.concatenate([sets[i] for i in used]), np.repeat(np.arange(len(used)), sizes[used])
+        for deal in range(DEALS):
+            cells = band_cells[band]
+            words, counts, starts = _cells(elements, owners, cells, SALTS[0] + np.uint64(deal))
+            owner = np.repeat(np.arange(len(left)), cells)
+            place = mix((band[owner] << 40).astype(np.uint64) + np.uint64(deal << 32) + (np.arange(len(words)) - starts[owner]).astype(np.uint64))
+            good = counts >= fewest[band][owner]
+            keys.append(mix(words + place)[good])
+            of.append(left[owner[good]])
+            unsure = np.bincount(owner[good], minlength=len(left)) <= most_differences(sizes[left], tops[band], percent)
+            if deal < DEALS - 1:
+                again = unsure[owners]
+                elements, owners = elements[again], (np.cumsum(unsure) - 1)[owners[again]]
+                left, band = left[unsure], band[unsure]
+                if not len(left):
+                    break
+        else:
+            for slot in np.flatnonzero(~good & unsure[owner]):
+                i = owner[slot]
+                last, _, _ = _cells(sets[left[i]], np.zeros(len(sets[left[i]]), np.int64), cells[i : i + 1], SALTS[1])
+                keys.append(mix(last + mix(place[slot] + np.arange(1, len(last) + 1, dtype=np.uint64))))
+                of.append(np.full(len(last), left[i]))
     return np.concatenate(keys), np.concatenate(of)
 
 
@@ -158,11 +174,6 @@ def _candidates(docs: pa.Table, replies: pa.Table, n: int, percent: int, chunks:
     )
 
 
-def folded_parity() -> list[Column]:
-    """The parity words XORed into fewer ones: still no more bits differ than n-grams do, and every n-gram counts."""
-    return [reduce(Column.bitwiseXOR, map(F.col, PARITY[i::FOLDED_WORDS])).alias(name) for i, name in enumerate(FOLDED)]
-
-
 def may_be_similar(parity: list[str], left: str, right: str, percent: int) -> Column:
     """Bits that differ are at most the n-grams that differ, and similar sets have few of those."""
     differ = sum(F.bit_count(F.col(f"{c}{left}").bitwiseXOR(F.col(f"{c}{right}"))) for c in parity)
@@ -177,7 +188,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return held.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
     near = may_be_similar(PARITY, "_a", "_b", percent)
-    close = pairs.join(side("a", "n_shingles", *PARITY), "a").join(side("b", "n_shingles", *PARITY), "b").where(near).select("a", "b")
+    close = stored(pairs.join(side("a", "n_shingles", *PARITY), "a").join(side("b", "n_shingles", *PARITY), "b").where(near).select("a", "b"))
+    # Only sets of these pairs are moved.
+    held = held.join(close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = 100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)
     return close.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(alike).select("a", "b")
@@ -220,8 +233,12 @@ def near_duplicates(
         known = active.withColumn("component", F.col("doc_id")) if links is None else active.join(labels, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "cell", F.coalesce("component", "doc_id").alias("component")
         )
-        split = known.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done)).select("cell", "low")
+        # Cells with the same members make the same pairs, so one of them is enough.  An id that rows share leaves no trace in the XOR, but one in the sum.
+        member = F.xxhash64("doc_id")
+        members = [F.count("*").alias("n"), F.bit_xor(member).alias("mixed"), F.sum(F.shiftright(member, 32)).alias("summed")]
+        split = known.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members)
+        open_cells = split.where((F.col("low") < F.col("high")) & (F.col("n") > done))
+        open_cells = open_cells.groupBy("low", "high", "n", "mixed", "summed").agg(F.min("cell").alias("cell")).select("cell", "low")
         known = version.store(known.join(open_cells, "cell"))
         if known.isEmpty():
             break
@@ -229,12 +246,12 @@ def near_duplicates(
             # Most copies are settled by the smallest document that they share a cell with.
             pairs = known.groupBy(F.col("doc_id").alias("b")).agg(F.min("low").alias("a")).where("a < b").select("a", "b")
         else:
-            # Folded parity bits rule out most pairs before they are made.
-            sketched = known.join(sets.where(F.size("cells") > 0).select("doc_id", "n_shingles", *folded_parity()), "doc_id")
+            # Parity bits rule out most pairs before they are made.
+            sketched = known.join(sets.where(F.size("cells") > 0).select("doc_id", "n_shingles", *PARITY), "doc_id")
             place = F.dense_rank().over(Window.partitionBy("cell").orderBy("doc_id"))
             centres = sketched.withColumn("place", place).where(F.col("place") <= upto).where(F.col("place") > done)
-            centres = centres.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n_shingles", *FOLDED)))
-            near = may_be_similar(FOLDED, "", "_a", percent)
+            centres = centres.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n_shingles", *PARITY)))
+            near = may_be_similar(PARITY, "", "_a", percent)
             pairs = centres.join(sketched, "cell").where((F.col("component_a") != F.col("component")) & near)
             pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(_similar(pairs, sets, percent))

@@ -12,7 +12,7 @@ from stockbook.llm.components import connected_components
 from stockbook.llm.contamination import benchmark_matches, tile
 from stockbook.llm.line_templates import drop_recurring_lines
 from stockbook.llm.mixing import find_mix, mix_sources
-from stockbook.llm.near_duplicates import near_duplicates
+from stockbook.llm.near_duplicates import near_duplicates, sketch_keys
 from stockbook.llm.nearest import nearest_by_product
 from stockbook.llm.quality import fit_rules, with_statistics
 from stockbook.llm.rans import STEPS_PER_CHECKPOINT, Frequencies, decode, encode
@@ -97,6 +97,23 @@ def test_near_duplicates_match_all_pairs(docs, texts, words, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_sets_are_tied_by_similarity_and_not_by_a_common_phrase():
+    rng = np.random.default_rng(3)
+
+    def hashes(n):
+        return rng.integers(0, 1 << 63, n).astype(np.uint64)
+
+    phrase = hashes(6)
+    keys, _ = sketch_keys([np.append(hashes(294), phrase) for _ in range(300)], 85)
+    assert len(np.unique(keys)) == len(keys)
+    for size in (1, 9, 40, 90, 300, 2000):
+        for _ in range(20):
+            own = hashes(size)
+            changed = (100 - 85) * size // (100 + 85)
+            keys, of = sketch_keys([own, np.append(own[changed:], hashes(changed))], 85)
+            assert len(np.intersect1d(keys[of == 0], keys[of == 1]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.createDataFrame([(90, 80), (80, 80)], "a long, b long"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(40)} | {(90, 80), (80, 80)}
