@@ -113,6 +113,22 @@ def test_files_with_different_headers_land_by_name_in_order(spark, tmp_path):
     assert nothing.collect() == []
 
 
+def test_a_large_file_is_read_in_parts_and_keeps_its_order(spark, tmp_path):
+    lines = [f'S{i},"a, ""{i}""",{i}' for i in range(400)]
+    (tmp_path / "2026-01-01.csv").write_text("\n".join(["sku,supplier_id,unit_cost", *lines]) + "\n")
+    (tmp_path / "2026-02-01.csv").write_bytes(b"supplier_id,sku\r\nx,A\r\n,B\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_csv_extract(spark, str(tmp_path), COST_EXTRACT, "snapshot_date").withColumn("task", F.spark_partition_id()).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(f"S{i}", f'a, "{i}"', str(i)) for i in range(400)] + [("A", "x", None), ("B", None, None)]
+    assert [(r.sku, r.supplier_id, r.unit_cost) for r in found] == want
+    assert len({r.line_no for r in found}) == len(found)
+    assert len({r.task for r in found[:400]}) > 5
+
+
 def test_values_that_do_not_fit_are_listed_and_lose_no_row(spark):
     counts = [("2026-01-01", "A", "W", "x", "ERP", ""), ("1/2/2026", "A", "W", " 3 ", "ERP", "later"), (None, "A", "W", None, None, "2026-01-01 10:00:00")]
     landed = landing.land_typed(spark.createDataFrame(counts, STOCK_COUNTS), "stock_counts")
