@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal as C
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from stockbook.operators import quality, restatement, scd2, valuation
+from stockbook.plans import queries
 from stockbook.sources import landing
 from stockbook.sources.extracts import COST_EXTRACT, SALE_EXTRACT, STOCK_COUNTS, read_csv_extract
 
@@ -71,6 +73,15 @@ def test_ignored_corrections_compare_the_last_copy(spark):
     assert rows(found) == [("T2", "quantity,customer_id", day, D(2026, 1, 7), C("2.00"), None)]
 
 
+def test_only_sales_sent_more_than_once_are_searched_for_corrections(spark, monkeypatch):
+    day = D(2026, 1, 5)
+    sent = [(i, "2026-01-05", "S1", "A", "1", "2.00", None, None, "card", day, line) for line, i in enumerate(["T1", "T2", "T1", "T3"])]
+    tables = SimpleNamespace(fact_sales=None, sales_raw=spark.createDataFrame(sent, SALE_EXTRACT))
+    monkeypatch.setattr(queries, "_read_once", lambda *_: tables)
+    monkeypatch.setattr(queries.restatement, "ignored_corrections", lambda _, raw: raw)
+    assert sorted(r.line_no for r in queries.corrections_ignored(spark, "").collect()) == [0, 2]
+
+
 def test_stock_value_matches_every_position_on_every_day(spark):
     rng, start = random.Random(2), D(2026, 1, 1)
     days = [start + dt.timedelta(i) for i in range(12)]
