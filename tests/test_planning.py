@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal as C
 
 import pytest
@@ -51,6 +53,21 @@ def test_units_leave_in_the_order_they_came(spark):
     ]
 
 
+def test_single_movements_are_only_put_in_order_where_sales_meet_other_issues(spark, monkeypatch):
+    draw, kinds = random.Random(5), {"receipt": 1, "sale_out": -1, "transfer_out": -1}
+    moves = [("A", "W1", D(2026, 1, 1 + i // 3), f"M{i:03}", kind, kinds[kind] * draw.randint(1, 4)) for i in range(60) for kind in [draw.choice([*kinds])]]
+    came = [day for _, _, day, _, _, n in moves for _ in range(n)]
+    gone = [(day, kind) for _, _, day, _, kind, n in moves for _ in range(-n)]
+    units = Counter((day, came[i] if i < len(came) else None) for i, (day, kind) in enumerate(gone) if kind == "sale_out")
+    ordered, join = [], fifo.join_dimension
+    monkeypatch.setattr(fifo, "join_dimension", lambda *args: ordered.append(join(*args)) or ordered[-1])
+    assert rows(fifo.fifo_layers(spark.createDataFrame(moves, LEDGER))) == sorted((("A", "W1", *days, n) for days, n in units.items()), key=str)
+    issues = {}
+    for day, kind in gone:
+        issues.setdefault(day, set()).add(kind)
+    assert {r.day for r in ordered[0].collect()} == {day for day, found in issues.items() if len(found) == 2}
+
+
 def test_causes_add_up_to_the_difference(spark):
     raw = spark.createDataFrame(
         [
