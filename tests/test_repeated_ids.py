@@ -1,5 +1,6 @@
 import datetime as dt
 
+from stockbook.operators import facts
 from stockbook.operators.cleaning import clean_inv_movements
 from stockbook.operators.facts import load_movements
 from stockbook.sources.extracts import STOCK_MOVES
@@ -37,3 +38,12 @@ def test_loaded_ids_are_not_loaded_again(spark):
     load = load_movements(_moves(spark), products, stores, loaded_ids=spark.createDataFrame([("once",)], "movement_id string"))
     assert sorted((r.movement_id, r.quantity) for r in load.loaded.collect()) == [("mended", 5), ("twice", 2)]
     assert ("once", "duplicate") in [(r.movement_id, r.reason) for r in load.rejects.collect()]
+
+
+def test_new_ids_sent_once_are_not_compared_with_loaded_ones(spark, monkeypatch):
+    compared, compare = [], facts._with_copies
+    monkeypatch.setattr(facts, "_with_copies", lambda rows, *rest: compared.append(rows) or compare(rows, *rest))
+    products, stores = spark.createDataFrame([("A1",)], "sku string"), spark.createDataFrame([("W1",)], "store_id string")
+    load = load_movements(_moves(spark), products, stores, loaded_ids=spark.createDataFrame([("mended",), ("older",)], "movement_id string"))
+    assert {r.movement_id for r in compared[0].collect()} == {"twice", "mended"}
+    assert sorted((r.movement_id, r.quantity) for r in load.loaded.collect()) == [("once", 1), ("twice", 2)]
