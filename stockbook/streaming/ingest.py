@@ -18,11 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockbook.operators import facts
+from stockbook.operators.joins import join_dimension
 from stockbook.sources.extracts import SALE_EXTRACT, STOCK_COUNTS, STOCK_MOVES
 
 
@@ -55,32 +57,41 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: str, load: Callable[[DataFrame, DataFrame | None], facts.LoadResult], gate: DataFrame | None = None) -> None:
+def _load_once(batch: DataFrame, batch_id: int, paths: IngestPaths, id_column: str, load: Callable[..., facts.LoadResult], gate: DataFrame | None = None) -> None:
     """Load a batch's rows, but for ids already in the fact or rejected from the same drop by an earlier batch.
 
     Only the first copy of an id in a drop can load, so a copy that follows a
     rejected one in a later batch is a duplicate, as it is when both arrive together.
+    The checked rows are kept while the batch is written, as both outputs read them.
     """
     spark = batch.sparkSession
+    kept: list[DataFrame] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
     loaded = read_batches(spark, paths.output, exclude_batch=batch_id)
     rejected = read_batches(spark, paths.rejects, exclude_batch=batch_id)
     again = None
     if rejected is not None:
         seen = rejected.select(F.col("drop_date").alias("_drop"), F.col(id_column).alias("_id")).distinct()
         same = F.col("drop_date").eqNullSafe(F.col("_drop")) & F.col(id_column).eqNullSafe(F.col("_id"))
-        again = batch.join(seen, same, "left_semi").select("drop_date", "line_no", id_column, F.lit("duplicate").alias("reason"))
-        batch = batch.join(seen, same, "left_anti")
+        again = join_dimension(batch, seen, same, "left_semi").select("drop_date", "line_no", id_column, F.lit("duplicate").alias("reason"))
+        batch = join_dimension(batch, seen, same, "left_anti")
     stopped = None
     if gate is not None:
-        failed = gate.where(~F.col("passed")).select("drop_date")
+        failed = F.broadcast(gate.where(~F.col("passed")).select("drop_date"))
         stopped = batch.join(failed, "drop_date", "left_semi").select("drop_date", "line_no", id_column, F.lit("drop_stopped").alias("reason"))
         batch = batch.join(failed, "drop_date", "left_anti")
-    result = load(batch, None if loaded is None else loaded.select(id_column))
+    result = load(batch, loaded_ids=None if loaded is None else loaded.select(id_column), keep=keep, keep_repeated=keep)
     _write_batch(result.loaded, paths.output, batch_id)
     rejects = result.rejects
     for more in (again, stopped):
         rejects = rejects if more is None else rejects.unionByName(more)
     _write_batch(rejects, paths.rejects, batch_id)
+    for rows in kept:
+        rows.unpersist()
 
 
 def _stream(spark: SparkSession, paths: IngestPaths, schema: T.StructType, fmt: str, handler: Callable[[DataFrame, int], None], options: dict | None):
@@ -121,8 +132,8 @@ def ingest_sales(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def load(rows: DataFrame, ids: DataFrame | None) -> facts.LoadResult:
-            result = facts.load_sales(rows, products, stores, versions, loaded_ids=ids)
+        def load(rows: DataFrame, **options) -> facts.LoadResult:
+            result = facts.load_sales(rows, products, stores, versions, **options)
             return facts.LoadResult(result.loaded.select(*facts.SALE_COLUMNS), result.rejects)
 
         _load_once(batch, batch_id, paths, "transaction_id", load, gate)
@@ -144,7 +155,7 @@ def ingest_movements(
     rejects with a reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _load_once(batch, batch_id, paths, "movement_id", lambda rows, ids: facts.load_movements(rows, products, stores, loaded_ids=ids), gate)
+        _load_once(batch, batch_id, paths, "movement_id", lambda rows, **options: facts.load_movements(rows, products, stores, **options), gate)
 
     return _stream(spark, paths, STOCK_MOVES, fmt, handle, options)
 
